@@ -36,6 +36,12 @@ def value_prefix_sums(df: DataFrame, keys: Sequence[str], value: str,
     the measure over rows of the same key with a strictly smaller value), plus
     ``_range``.  NULL values must be filtered out by the caller.
     """
+    return ranged_prefix_sums(df, keys, value, measures)[0]
+
+
+def ranged_prefix_sums(df: DataFrame, keys: Sequence[str], value: str,
+                       measures: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """:func:`value_prefix_sums` plus the range table (keys, _range, _<m>_off, _<m>_tot)."""
     keys = list(keys)
     sums = df.groupBy(*keys, value).agg(*[F.sum(c).alias(m) for m, c in measures.items()])
     sums = sums.persist()
@@ -57,13 +63,16 @@ def value_prefix_sums(df: DataFrame, keys: Sequence[str], value: str,
     within = ranged.select("*", *[(running[m] - F.col(m)).alias(f"_{m}_within") for m in measures])
     totals = ranged.groupBy(*keys, "_range").agg(*[F.sum(m).alias(f"_{m}_tot") for m in measures])
     wo = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_range",
+    offsets = totals.select(*keys, "_range", *[f"_{m}_tot" for m in measures],
                             *[F.coalesce(F.sum(f"_{m}_tot").over(wo), F.lit(0)).alias(f"_{m}_off")
                               for m in measures])
-    out = within.join(offsets, [*keys, "_range"], "inner")
-    return out.select(*keys, value, "_range", *measures,
-                      *[(F.col(f"_{m}_off") + F.col(f"_{m}_within")).alias(f"{m}_below")
-                        for m in measures])
+    # keys x ranges rows: small, joined by broadcast.
+    out = within.join(F.broadcast(offsets.drop(*[f"_{m}_tot" for m in measures])),
+                      [*keys, "_range"], "inner")
+    out = out.select(*keys, value, "_range", *measures,
+                     *[(F.col(f"_{m}_off") + F.col(f"_{m}_within")).alias(f"{m}_below")
+                       for m in measures])
+    return out, offsets
 
 
 def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
@@ -74,13 +83,13 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
     the value whose run of equal values covers that rank.
     """
     keys = list(keys)
-    ranked = value_prefix_sums(values.where(F.col(value).isNotNull()), keys, value,
-                               {"_c": F.lit(1).cast("bigint")})
+    ranked, ranges = ranged_prefix_sums(values.where(F.col(value).isNotNull()), keys, value,
+                                        {"_c": F.lit(1).cast("bigint")})
     ranked = ranked.select(*keys, "_range", F.col(value).alias("_at"),
                            F.col("_c_below").alias("_lo"),
                            (F.col("_c_below") + F.col("_c")).alias("_hi"))
-    bounds = ranked.groupBy(*keys, "_range").agg(F.min("_lo").alias("_rlo"),
-                                                 F.max("_hi").alias("_rhi"))
+    bounds = ranges.select(*keys, "_range", F.col("__c_off").alias("_rlo"),
+                           (F.col("__c_off") + F.col("__c_tot")).alias("_rhi"))
     located = positions.join(F.broadcast(bounds), keys, "inner").where(
         (F.col("_pos") >= F.col("_rlo")) & (F.col("_pos") < F.col("_rhi"))
     ).drop("_rlo", "_rhi")
