@@ -1,0 +1,100 @@
+"""Column selection, renaming, alignment and the small table-shaping operators.
+
+All are projections, filters, joins or unions driven by the schema, so they
+cost nothing beyond what Catalyst makes of the surrounding plan (pruned
+columns reach the Parquet scan, filters are pushed down).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from riskfold.operators.profile import column_value_counts
+
+
+def select_columns(df: DataFrame, keep: Sequence[str] | None = None,
+                   drop: Iterable[str] = ()) -> DataFrame:
+    """Keep ``keep`` (all when None) in that order, then drop ``drop``."""
+    out = df.select(*keep) if keep is not None else df
+    return out.drop(*list(drop))
+
+
+def select_range(df: DataFrame, first: str | int, last: str | int) -> DataFrame:
+    """A run of columns: by name both ends included, by position the end excluded."""
+    cols = df.columns
+    if isinstance(first, str):
+        return df.select(*cols[cols.index(first): cols.index(str(last)) + 1])
+    return df.select(*cols[int(first): int(last)])
+
+
+def select_by_type(df: DataFrame, kind: type[T.DataType] = T.StringType,
+                   exclude: Iterable[str] = ()) -> DataFrame:
+    skip = set(exclude)
+    return df.select(*[f.name for f in df.schema.fields
+                       if isinstance(f.dataType, kind) and f.name not in skip])
+
+
+def select_by_cardinality(df: DataFrame, above: int = 1000, exclude: Iterable[str] = ()) -> DataFrame:
+    """Columns with more than ``above`` distinct non-missing values (one aggregation)."""
+    cols = [c for c in df.columns if c not in set(exclude)]
+    counts = column_value_counts(df, cols).where(
+        F.col("S").isNotNull() | F.col("L").isNotNull() | F.col("D").isNotNull())
+    many = {r[0] for r in counts.groupBy("COLUMN_NAME").count().where(F.col("count") > above).collect()}
+    return df.select(*[c for c in cols if c in many])
+
+
+def prefix_columns(df: DataFrame, prefix: str, key: str) -> DataFrame:
+    """Prefix every column but the key."""
+    return df.select(*[F.col(c) if c == key else F.col(c).alias(prefix + c) for c in df.columns])
+
+
+def align_columns(train: DataFrame, test: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """Keep the columns both tables share (train's order), restoring the label on train."""
+    shared = [c for c in train.columns if c in set(test.columns) and c != label]
+    keep_label = [label] if label in train.columns else []
+    return train.select(*shared, *keep_label), test.select(*shared)
+
+
+def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    return df.where(predicate)
+
+
+def join_blocks(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Inner equi-join of two column blocks of the same rows."""
+    return a.join(b, key, "inner")
+
+
+def exclude_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is not in ``ids`` (an anti-join, never a collected id list)."""
+    return df.join(ids.select(key), key, "left_anti")
+
+
+def attach_label(df: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    return df.join(labels, key, "left")
+
+
+def unstack_splits(df: DataFrame, tag: str = "SPLIT") -> dict[str, DataFrame]:
+    """Recover the tables stacked with a split tag."""
+    values = [r[0] for r in df.select(tag).distinct().collect()]
+    return {v: df.where(F.col(tag) == v).drop(tag) for v in values}
+
+
+def append_reports(*reports: DataFrame) -> DataFrame:
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r, allowMissingColumns=True)
+    return out
+
+
+def sort_report(df: DataFrame, by: str, name: str = "COLUMN_NAME") -> DataFrame:
+    """Largest first, ties by name."""
+    return df.orderBy(F.desc(by), name)
+
+
+def prediction_table(scored: DataFrame, key: str, probability: str = "PROBABILITY") -> DataFrame:
+    """(key, TARGET): each id with its probability of the positive class."""
+    return scored.select(key, F.col(probability).alias("TARGET"))
