@@ -13,7 +13,7 @@ from riskfold.functions.expressions import TWO_POW_32, split_hash
 
 # Folds are numbered inside hash ranges: the top bits of the uniform hash cut
 # each class into this many similar-sized ranges, each ranked by its own task.
-HASH_RANGES = 256
+HASH_RANGES = 4096
 
 
 def holdout_split(df: DataFrame, key: str, seed: int = 1, fraction: float = 0.2) -> DataFrame:

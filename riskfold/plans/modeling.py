@@ -27,9 +27,10 @@ def split_training(spark: SparkSession, data_dir: str, seed: int = SEED):
             rows.where(F.col("SPLIT") == "holdout").drop("SPLIT"))
 
 
-def _prepared(spark: SparkSession, data_dir: str, weighting: str):
+def _prepared(spark: SparkSession, data_dir: str, weighting: str,
+              enc: models.ApplicantEncoder | None = None):
     tr, ho = split_training(spark, data_dir)
-    enc = models.ApplicantEncoder(exclude=[KEY, LABEL]).fit(tr)
+    enc = enc or models.ApplicantEncoder(exclude=[KEY, LABEL]).fit(tr)
     if weighting == "balanced":
         tr = split.balanced_weights(tr, LABEL)
     else:
@@ -50,8 +51,9 @@ def _fit(kind: str, x_tr: DataFrame):
 WEIGHTING = {"logistic": "balanced", "forest": "balanced", "boosted": "positive"}
 
 
-def holdout_scores(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    x_tr, x_ho = _prepared(spark, data_dir, WEIGHTING[kind])
+def holdout_scores(spark: SparkSession, data_dir: str, kind: str,
+                   enc: models.ApplicantEncoder | None = None) -> DataFrame:
+    x_tr, x_ho = _prepared(spark, data_dir, WEIGHTING[kind], enc)
     out = models.score(_fit(kind, x_tr), x_ho, keep=[KEY, LABEL])
     return out.select(KEY, F.col(LABEL).cast("int"), "PROBABILITY", "PREDICTION")
 
@@ -73,9 +75,10 @@ def boosted_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy and AUC of the three classifiers, each fitted once on the training split."""
+    enc = models.ApplicantEncoder(exclude=[KEY, LABEL]).fit(split_training(spark, data_dir)[0])
     parts = []
     for kind in ("logistic", "forest", "boosted"):
-        parts.append(holdout_scores(spark, data_dir, kind).withColumn("MODEL", F.lit(kind)))
+        parts.append(holdout_scores(spark, data_dir, kind, enc).withColumn("MODEL", F.lit(kind)))
     scored = parts[0].unionByName(parts[1]).unionByName(parts[2])
     acc = scored.groupBy("MODEL").agg(
         F.count(F.lit(1)).alias("ROWS"),

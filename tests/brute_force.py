@@ -64,6 +64,42 @@ def monotone(x: np.ndarray, y: np.ndarray, max_bins: int = 20):
     return len(out), out
 
 
+def _avg_ranks(v: np.ndarray) -> np.ndarray:
+    order = np.argsort(v, kind="stable")
+    ranks = np.empty(len(v))
+    i = 0
+    while i < len(v):
+        j = i
+        while j + 1 < len(v) and v[order[j + 1]] == v[order[i]]:
+            j += 1
+        ranks[order[i:j + 1]] = (i + j) / 2 + 1
+        i = j + 1
+    return ranks
+
+
+def rank_correlations(x: np.ndarray, y: np.ndarray, max_bins: int = 20) -> dict:
+    """Spearman rho of bin mean vs event rate for each usable n (None when rates are all equal)."""
+    order = np.argsort(x, kind="stable")
+    xs, ys = x[order], y[order]
+    out = {}
+    for n in range(2, max_bins + 1):
+        e = edges(xs, n)
+        if len(set(e)) != n + 1:
+            continue
+        b = assign(xs, e)
+        counts = np.bincount(b, minlength=n)[:n]
+        if (counts == 0).any():
+            continue
+        means = np.bincount(b, weights=xs, minlength=n)[:n] / counts
+        rates = np.bincount(b, weights=ys, minlength=n)[:n] / counts
+        if len(set(rates)) == 1:
+            out[n] = None
+            continue
+        rx, ry = _avg_ranks(means), _avg_ranks(rates)
+        out[n] = float(np.corrcoef(rx, ry)[0, 1])
+    return out
+
+
 def woe_rows(counts_events: list[tuple[int, int]]):
     """(woe, contribution) per bin and the IV, with the pure-bin and 0/0 rules."""
     te = sum(e for _, e in counts_events)

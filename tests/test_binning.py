@@ -74,12 +74,18 @@ def test_routing(spark):
     assert binning.continuous_features(df, ["y"]) == ["b"]
 
 
-@pytest.mark.parametrize("job", ["quantile_bin_edges"])
+@pytest.mark.parametrize("job", ["quantile_bin_edges", "woe_categorical"])
 def test_matches_reference_sql(spark, sf001, job):
     got = getattr(jobs, job)(spark, sf001).toPandas()
     assert_same_rows(got, duckdb_frame(sf001, load_sql(job)))
 
 
+@pytest.mark.parametrize("job", ["quantile_bin_edges", "woe_categorical"])
+def test_odd_rows_match_reference_sql(spark, odd_dir, job):
+    got = getattr(jobs, job)(spark, odd_dir).toPandas()
+    assert_same_rows(got, duckdb_frame(odd_dir, load_sql(job)))
+
+
 def test_monotone_bins_match_brute_force(spark, sf001):
     got = jobs.monotone_bins(spark, sf001).toPandas()
     train = read_table(spark, sf001, "application_train").toPandas()
@@ -132,6 +138,24 @@ def test_rank_correlation_bounds(spark, sf0001):
     assert rho.where((F.col("RHO") < -1) | (F.col("RHO") > 1)).count() == 0
 
 
+def test_rank_correlation_matches_brute_force(spark, sf001):
+    got = {(r["COLUMN_NAME"], r["BINS"]): r["RHO"] for r in jobs.bin_rank_correlation(spark, sf001).collect()}
+    train = read_table(spark, sf001, "application_train").toPandas()
+    cols = {c for c, _ in got}
+    want = {}
+    for col in cols:
+        x = train[col].astype(float).to_numpy()
+        y = train["TARGET"].to_numpy()
+        keep = ~np.isnan(x)
+        want.update({(col, n): rho for n, rho in brute_force.rank_correlations(x[keep], y[keep]).items()})
+    assert set(got) == set(want)
+    for k, v in want.items():
+        if v is None:
+            assert got[k] is None, k
+        else:
+            assert got[k] == pytest.approx(v, abs=1e-9), k
+
+
 def test_approx_edges_close_to_exact(spark, sf001):
     approx = jobs.approx_bin_edges(spark, sf001).withColumnRenamed("EDGE", "A")
     exact = jobs.quantile_bin_edges(spark, sf001)
