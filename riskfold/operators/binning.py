@@ -27,6 +27,7 @@ from riskfold.operators.profile import column_value_counts
 from riskfold.operators.ranking import interpolated_quantiles
 from riskfold.operators.rollup import numeric_columns
 from riskfold.session import cut_lineage
+from riskfold.sources.tables import nan_to_null
 
 FEATURE, VALUE, LABEL_Y = "VAR_NAME", "X", "Y"
 
@@ -43,30 +44,57 @@ def continuous_features(df: DataFrame, exclude: Sequence[str]) -> list[str]:
 
 def long_numeric(df: DataFrame, cols: Sequence[str], label: str, key: str | None = None) -> DataFrame:
     """(key?, VAR_NAME, X double, Y int) for every row and feature; NULL X kept."""
-    entries = F.array(*[F.struct(F.lit(c).alias(FEATURE), F.col(c).cast("double").alias(VALUE))
+    entries = F.array(*[F.struct(F.lit(c).alias(FEATURE), nan_to_null(F.col(c).cast("double")).alias(VALUE))
                         for c in cols])
     ids = [key] if key else []
     return df.select(*ids, F.col(label).cast("int").alias(LABEL_Y), F.inline(entries))
 
 
+def value_table(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
+    """(VAR_NAME, X, N, E): distinct values of every feature with rows and events.
+
+    This is the one pass over the rows that routing, quantiles, cells and the
+    missing-value bin all read; it is stored so later steps do not repeat it.
+    Its size is the number of distinct (feature, value) pairs, never more
+    than the rows and usually far less.
+    """
+    longv = long_numeric(df, cols, label)
+    return cut_lineage(longv.groupBy(FEATURE, VALUE).agg(
+        F.count(F.lit(1)).alias("N"), F.sum(LABEL_Y).cast("bigint").alias("E")))
+
+
+def continuous_from_values(values: DataFrame) -> list[str]:
+    """Features with more than two distinct values, NULL counting as one."""
+    k = values.groupBy(FEATURE).agg(F.count(F.lit(1)).alias("k"))
+    return sorted(r[FEATURE] for r in k.where(F.col("k") > 2).collect())
+
+
 def quantile_edges(longv: DataFrame, n: int) -> DataFrame:
     """(VAR_NAME, EDGE_INDEX, EDGE) for k = 0..n of one equal-frequency binning."""
-    q = interpolated_quantiles(longv, [FEATURE], VALUE, [(k, n) for k in range(n + 1)])
+    weight = F.col("N") if "N" in longv.columns else None
+    q = interpolated_quantiles(longv, [FEATURE], VALUE, [(k, n) for k in range(n + 1)], weight)
     return q.select(F.col(FEATURE), F.col("_num").cast("int").alias("EDGE_INDEX"),
                     F.col("_q").alias("EDGE"))
 
 
-def approx_edges(longv: DataFrame, n: int = 20, relative_error: float = 0.001) -> DataFrame:
+def approx_edges(longv: DataFrame, n: int = 20, relative_error: float = 0.001,
+                 continuous_only: bool = True) -> DataFrame:
     """Approximate equal-frequency edges in one pass (Greenwald-Khanna summaries).
 
     Inner edges are observed values whose rank is within ``relative_error * m``
     of the exact position; the outer edges are the exact minimum and maximum.
+    The same aggregation decides the route (more than two distinct values,
+    NULL counting as one) from a HyperLogLog count, which is exact at such
+    tiny cardinalities, so no separate routing pass is needed.
     """
     inner = [k / n for k in range(1, n)]
     accuracy = int(1 / relative_error)
-    agg = longv.where(F.col(VALUE).isNotNull()).groupBy(FEATURE).agg(
+    agg = longv.groupBy(FEATURE).agg(
         F.min(VALUE).alias("_min"), F.max(VALUE).alias("_max"),
-        F.percentile_approx(VALUE, inner, accuracy).alias("_inner"))
+        F.percentile_approx(VALUE, inner, accuracy).alias("_inner"),
+        (F.approx_count_distinct(VALUE) + F.max(F.col(VALUE).isNull().cast("int"))).alias("_k"))
+    if continuous_only:
+        agg = agg.where(F.col("_k") > 2)
     edges = F.concat(F.array("_min"), F.col("_inner"), F.array("_max"))
     return agg.select(FEATURE, F.posexplode(edges).alias("EDGE_INDEX", "EDGE")).select(
         FEATURE, F.col("EDGE_INDEX").cast("int"), "EDGE")
@@ -82,10 +110,14 @@ class CellTable:
     nulls: DataFrame  # VAR_NAME, COUNT, EVENTS of NULL values
 
 
-def build_cells(longv: DataFrame, max_bins: int = 20) -> CellTable:
-    """Steps 1 and 2: all candidate edges, then one counting pass over the rows."""
+def build_cells(values: DataFrame, max_bins: int = 20) -> CellTable:
+    """Steps 1 and 2 from the value table: all candidate edges, then cell counts.
+
+    Cells are counted over distinct values weighted by their rows, so no pass
+    over the rows is needed here.
+    """
     fractions = [(k, n) for n in range(2, max_bins + 1) for k in range(n + 1)]
-    q = interpolated_quantiles(longv, [FEATURE], VALUE, fractions)
+    q = interpolated_quantiles(values, [FEATURE], VALUE, fractions, F.col("N"))
     edges = cut_lineage(q.select(FEATURE, F.col("_den").alias("N"), F.col("_num").alias("K"),
                                  F.col("_q").alias("EDGE")))
     minimum = edges.where(F.col("K") == 0).groupBy(FEATURE).agg(F.min("EDGE").alias("_min"))
@@ -95,13 +127,14 @@ def build_cells(longv: DataFrame, max_bins: int = 20) -> CellTable:
                   .groupBy(FEATURE).agg(F.array_sort(F.collect_set("EDGE")).alias("CANDIDATES")))
     candidates = cut_lineage(candidates)
     # Features x about 200 doubles: a bounded broadcast.
-    present = longv.where(F.col(VALUE).isNotNull()).join(F.broadcast(candidates), FEATURE)
+    present = values.where(F.col(VALUE).isNotNull()).join(F.broadcast(candidates), FEATURE)
     cell = F.size(F.filter("CANDIDATES", lambda c: c < F.col(VALUE)))
     cells = cut_lineage(present.groupBy(FEATURE, cell.alias("CELL")).agg(
-        F.count(F.lit(1)).alias("COUNT"), F.sum(LABEL_Y).alias("EVENTS"),
-        F.sum(VALUE).alias("SUM_X"), F.min(VALUE).alias("MIN_X"), F.max(VALUE).alias("MAX_X")))
-    nulls = cut_lineage(longv.where(F.col(VALUE).isNull()).groupBy(FEATURE).agg(
-        F.count(F.lit(1)).alias("COUNT"), F.sum(LABEL_Y).alias("EVENTS")))
+        F.sum("N").alias("COUNT"), F.sum("E").alias("EVENTS"),
+        F.sum(F.col(VALUE) * F.col("N")).alias("SUM_X"), F.min(VALUE).alias("MIN_X"),
+        F.max(VALUE).alias("MAX_X")))
+    nulls = values.where(F.col(VALUE).isNull()).select(
+        FEATURE, F.col("N").alias("COUNT"), F.col("E").alias("EVENTS"))
     return CellTable(edges, candidates, cells, nulls)
 
 

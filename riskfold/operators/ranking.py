@@ -76,15 +76,18 @@ def ranged_prefix_sums(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
-                     positions: DataFrame) -> DataFrame:
+                     positions: DataFrame, weight: Column | None = None) -> DataFrame:
     """Value at each requested 0-based rank of the sorted non-NULL values per key.
 
     ``positions`` has ``keys`` and ``_pos`` (bigint); the result adds ``_at``,
-    the value whose run of equal values covers that rank.
+    the value whose run of equal values covers that rank.  ``weight`` (default
+    1) is the number of rows each input row stands for, so a table of distinct
+    values with their counts gives the same ranks as the rows themselves.
     """
     keys = list(keys)
+    w = (weight if weight is not None else F.lit(1)).cast("bigint")
     ranked, ranges = ranged_prefix_sums(values.where(F.col(value).isNotNull()), keys, value,
-                                        {"_c": F.lit(1).cast("bigint")})
+                                        {"_c": w})
     ranked = ranked.select(*keys, "_range", F.col(value).alias("_at"),
                            F.col("_c_below").alias("_lo"),
                            (F.col("_c_below") + F.col("_c")).alias("_hi"))
@@ -99,16 +102,19 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
 
 
 def interpolated_quantiles(values: DataFrame, keys: Sequence[str], value: str,
-                           fractions: Sequence[tuple[int, int]]) -> DataFrame:
+                           fractions: Sequence[tuple[int, int]],
+                           weight: Column | None = None) -> DataFrame:
     """Linear-interpolation quantiles at 0-based position ``num/den * (m - 1)``.
 
     ``fractions`` lists (num, den) pairs applied to every key; the position is
     computed exactly in integers, so an edge that lands on a stored value is
-    that value.  Returns ``keys, _num, _den, _m, _q``.
+    that value.  ``weight`` is as in :func:`order_statistics`.  Returns
+    ``keys, _num, _den, _m, _q``.
     """
     keys = list(keys)
     nonnull = values.where(F.col(value).isNotNull())
-    counts = nonnull.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    w = (weight if weight is not None else F.lit(1)).cast("bigint")
+    counts = nonnull.groupBy(*keys).agg(F.sum(w).alias("_m"))
     pairs = F.array(*[F.struct(F.lit(int(a)).alias("_num"), F.lit(int(b)).alias("_den"))
                       for a, b in fractions])
     frac = counts.select(*keys, "_m", F.inline(pairs))
@@ -120,7 +126,7 @@ def interpolated_quantiles(values: DataFrame, keys: Sequence[str], value: str,
               .unionByName(frac.where(F.col("_rem") > 0)
                            .select(*keys, (F.col("_lo_pos") + 1).alias("_pos")))
               .distinct())
-    stats = order_statistics(nonnull, keys, value, wanted)
+    stats = order_statistics(nonnull, keys, value, wanted, weight)
     lo = stats.select(*keys, F.col("_pos").alias("_lo_pos"), F.col("_at").alias("_v_lo"))
     hi = stats.select(*keys, (F.col("_pos") - 1).alias("_lo_pos"), F.col("_at").alias("_v_hi"))
     out = frac.join(lo, [*keys, "_lo_pos"], "left").join(hi, [*keys, "_lo_pos"], "left")

@@ -13,59 +13,60 @@ IV_THRESHOLD = 0.02
 
 
 def _continuous(spark: SparkSession, data_dir: str):
+    """(train, continuous feature names, their value table) from one pass over the rows."""
     train = train_table(spark, data_dir)
-    cols = binning.continuous_features(train, [KEY, LABEL])
-    return train, cols, binning.long_numeric(train, cols, LABEL)
+    values = binning.value_table(train, binning.numeric_columns(train, [KEY, LABEL]), LABEL)
+    cols = binning.continuous_from_values(values)
+    return train, cols, values.where(F.col("VAR_NAME").isin(cols))
 
 
 def quantile_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact twenty-bin equal-frequency edges of every continuous training feature."""
-    _, _, longv = _continuous(spark, data_dir)
-    return binning.quantile_edges(longv, 20).withColumnRenamed("VAR_NAME", "COLUMN_NAME")
+    _, _, values = _continuous(spark, data_dir)
+    return binning.quantile_edges(values, 20).withColumnRenamed("VAR_NAME", "COLUMN_NAME")
 
 
 def approx_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate twenty-bin edges in one pass, for very large inputs."""
-    _, _, longv = _continuous(spark, data_dir)
+    """Approximate twenty-bin edges in one pass over the rows, for very large inputs."""
+    train = train_table(spark, data_dir)
+    longv = binning.long_numeric(train, binning.numeric_columns(train, [KEY, LABEL]), LABEL)
     return binning.approx_edges(longv, 20).withColumnRenamed("VAR_NAME", "COLUMN_NAME")
 
 
 def bin_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman correlation of bin mean and event rate for every usable candidate binning."""
-    _, _, longv = _continuous(spark, data_dir)
-    ct = binning.build_cells(longv, 20)
+    _, _, values = _continuous(spark, data_dir)
+    ct = binning.build_cells(values, 20)
     return binning.rank_correlation(binning.usable_binnings(binning.candidate_bins(ct)))
 
 
 def monotone_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finest monotone equal-frequency binning of each continuous feature, or the fallback."""
-    _, _, longv = _continuous(spark, data_dir)
-    chosen = binning.monotone_bins(binning.build_cells(longv, 20))
+    _, _, values = _continuous(spark, data_dir)
+    chosen = binning.monotone_bins(binning.build_cells(values, 20))
     return chosen.select(F.col("VAR_NAME").alias("COLUMN_NAME"), "BINS", "BIN", "LOWER", "UPPER",
                          F.col("COUNT").cast("bigint"), F.col("EVENTS").cast("bigint"))
 
 
 def bin_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monotone bin of every training application for every continuous feature."""
-    train = train_table(spark, data_dir)
-    cols = binning.continuous_features(train, [KEY, LABEL])
-    longv = binning.long_numeric(train, cols, LABEL, key=KEY)
-    ct = binning.build_cells(longv.drop(KEY), 20)
+    train, cols, values = _continuous(spark, data_dir)
+    ct = binning.build_cells(values, 20)
     chosen = binning.monotone_bins(ct)
+    longv = binning.long_numeric(train, cols, LABEL, key=KEY)
     return binning.assign_bins(longv, ct, chosen, KEY)
 
 
 def woe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """WoE and IV of every continuous training feature over its monotone bins."""
-    train, cols, _ = _continuous(spark, data_dir)
-    return woe.woe_numeric(train, cols, LABEL)
+    _, _, values = _continuous(spark, data_dir)
+    return woe.woe_from_values(values)
 
 
 def woe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """WoE and IV of every categorical training feature, one bin per value."""
-    train = train_table(spark, data_dir)
-    cont = set(binning.continuous_features(train, [KEY, LABEL]))
-    cats = [c for c in train.columns if c not in (KEY, LABEL) and c not in cont]
+    train, cont, _ = _continuous(spark, data_dir)
+    cats = [c for c in train.columns if c not in (KEY, LABEL) and c not in set(cont)]
     return woe.woe_categorical(train, cats, LABEL)
 
 
