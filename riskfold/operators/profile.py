@@ -110,21 +110,28 @@ def missing_report(df: DataFrame) -> DataFrame:
 
 
 def approx_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Exact missing percent and HyperLogLog distinct estimate for every column, one pass."""
+    """Exact missing percent and HyperLogLog distinct estimate for every column.
+
+    Each cell becomes (column, 64-bit hash of its value or NULL); one
+    aggregation grouped by column then counts NULLs and feeds the sketch.  The
+    plan stays three aggregate functions wide however many columns the table
+    has, and a sketch is a few kilobytes per column.
+    """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
+    cells = []
+    for c in cols:
         x = F.col(c)
         if value_kind(df.schema[c].dataType) == DOUBLE:
             x = nan_to_null(x.cast("double"))
-        aggs.append(F.count_if(x.isNull()).alias(f"_m{i}"))
-        aggs.append(F.approx_count_distinct(x, rsd).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    pairs = [F.struct(F.lit(c).alias("COLUMN_NAME"),
-                      (F.lit(100.0) * F.col(f"_m{i}") / F.col("_rows")).alias("MISSING_PERCENT"),
-                      F.col(f"_d{i}").cast("double").alias("APPROX_DISTINCT"))
-             for i, c in enumerate(cols)]
-    return one.select(F.lit(table_name).alias("TABLE_NAME"), F.inline(F.array(*pairs)))
+        cells.append(F.struct(F.lit(c).alias("COLUMN_NAME"),
+                              F.when(x.isNull(), F.lit(None)).otherwise(F.xxhash64(x)).alias("_h")))
+    longv = df.select(F.inline(F.array(*cells)))
+    agg = longv.groupBy("COLUMN_NAME").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("_h").isNull()).alias("_missing"),
+        F.approx_count_distinct("_h", rsd).alias("_distinct"))
+    return agg.select(F.lit(table_name).alias("TABLE_NAME"), "COLUMN_NAME",
+                      (F.lit(100.0) * F.col("_missing") / F.col("_rows")).alias("MISSING_PERCENT"),
+                      F.col("_distinct").cast("double").alias("APPROX_DISTINCT"))
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -65,3 +65,20 @@ def test_folds_stable_under_repartition(spark, sf001):
         a.select("SK_ID_CURR", "TARGET").repartition(5), "SK_ID_CURR", "TARGET", 3, 1)
     assert sorted(map(tuple, a.collect())) == sorted(
         map(tuple, b.select("SK_ID_CURR", "TARGET", "FOLD").collect()))
+
+
+def test_approx_profile_within_ten_percent(spark, sf001):
+    import duckdb
+
+    got = applications.approx_column_profile(spark, sf001).toPandas()
+    assert len(got) == got[["TABLE_NAME", "COLUMN_NAME"]].drop_duplicates().shape[0]
+    for r in got.itertuples():
+        path = f"{sf001}/{r.TABLE_NAME}.parquet"
+        col = f'"{r.COLUMN_NAME}"'
+        as_num = f"try_cast({col} AS DOUBLE)"
+        exact, missing, rows = duckdb.sql(
+            f"SELECT count(DISTINCT CASE WHEN isnan({as_num}) THEN NULL ELSE {col} END), "
+            f"count_if({col} IS NULL OR coalesce(isnan({as_num}), false)), count(*) FROM '{path}'"
+        ).fetchall()[0]
+        assert abs(r.APPROX_DISTINCT - exact) <= 0.1 * exact, r
+        assert r.MISSING_PERCENT == pytest.approx(100.0 * missing / rows)
