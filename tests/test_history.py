@@ -75,3 +75,19 @@ def test_feature_table_has_one_row_per_application(spark, sf0001):
     n = out.count()
     assert n == out.select("SK_ID_CURR").distinct().count()
     assert out.where(F.col("BUREAU_LOAN_COUNT").isNull()).count() == 0
+
+
+def test_feature_table_agrees_with_rollup_jobs(spark, sf001):
+    wide = history.applicant_feature_table(spark, sf001)
+    for job in ("bureau_numeric_means", "bureau_summary", "previous_features", "pos_features",
+                "installment_features", "card_features"):
+        part = getattr(history, job)(spark, sf001)
+        cols = [c for c in part.columns if c != "SK_ID_CURR"]
+        j = part.alias("p").join(wide.alias("w"), "SK_ID_CURR")
+        assert j.count() == part.count(), job
+        for c in cols:
+            diff = j.select(F.max(F.abs(F.col(f"p.{c}") - F.col(f"w.{c}")))).collect()[0][0]
+            assert diff is not None and diff <= 1e-9 * 1e6, (job, c, diff)
+    shares = history.pos_category_shares(spark, sf001).where(F.col("LEVEL") == "Active")
+    j = shares.join(wide, "SK_ID_CURR")
+    assert j.where(F.abs(F.col("SHARE") - F.col("POS_NAME_CONTRACT_STATUS_Active")) > 1e-12).count() == 0
