@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.expressions import (comparison_flag, percent_ratio, ratio_or_zero,
                                             zero_if_null)
-from riskfold.operators.rollup import attach_features, numeric_columns, rollup_block
+from riskfold.operators.rollup import (attach_features, level_vocabularies, numeric_columns,
+                                       rollup_block, string_columns)
 from riskfold.sources.tables import HISTORY_PREFIX, KEY, LABEL
 
 APPLICATION_RATIOS = ["Credit_flag", "Percent_Days_employed", "Annuity_as_percent_income",
@@ -93,15 +94,19 @@ def history_means(child: DataFrame, table: str, key: str = KEY) -> DataFrame:
     return child.groupBy(key).agg(*[F.avg(c).cast("double").alias(prefix + c) for c in cols])
 
 
-def history_block(child: DataFrame, table: str, key: str = KEY) -> DataFrame:
+SHARE_TABLES = ["bureau", "previous_application", "pos_cash_balance", "credit_card_balance"]
+
+
+def history_block(child: DataFrame, table: str, key: str = KEY,
+                  vocab: dict[str, list[str]] | None = None) -> DataFrame:
     """Every rollup of one history table in one grouped aggregation."""
     extra: list[Column] = []
-    shares = table != "installments_payments"
+    shares = table in SHARE_TABLES
     if table == "bureau":
         extra = bureau_totals(child, key)
     elif table == "previous_application":
         extra = [F.count(F.lit(1)).alias("PREV_APP_COUNT")]
-    return rollup_block(child, key, HISTORY_IDS[table], HISTORY_PREFIX[table], extra, shares)
+    return rollup_block(child, key, HISTORY_IDS[table], HISTORY_PREFIX[table], extra, shares, vocab)
 
 
 def stack_applications(train: DataFrame, test: DataFrame, label: str = LABEL) -> DataFrame:
@@ -120,7 +125,11 @@ def feature_table(applications: DataFrame, children: Mapping[str, DataFrame],
     left-joined and absent history reads as 0.
     """
     out = application_features(applications)
+    share_inputs = {t: (children[t], string_columns(children[t], [key, *HISTORY_IDS[t]]))
+                    for t in SHARE_TABLES if t in children}
+    vocabs = level_vocabularies(share_inputs)  # one job for every table's levels
     for table in HISTORY_PREFIX:
         if table in children:
-            out = attach_features(out, history_block(children[table], table, key), key)
+            block = history_block(children[table], table, key, vocabs.get(table))
+            out = attach_features(out, block, key)
     return out

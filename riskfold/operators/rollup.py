@@ -105,6 +105,30 @@ def level_vocabulary(child: DataFrame, cols: Sequence[str]) -> dict[str, list[st
     return out
 
 
+def level_vocabularies(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, dict[str, list[str]]]:
+    """:func:`level_vocabulary` of several tables in one distributed job."""
+    parts = []
+    for name, (df, cols) in tables.items():
+        if cols:
+            parts.append(unpivot_levels(df.select(*cols).withColumn("_k", F.lit(0)), "_k", list(cols))
+                         .where(F.col("LEVEL").isNotNull())
+                         .select(F.lit(name).alias("TABLE"), "COLUMN_NAME", "LEVEL"))
+    out: dict[str, dict[str, list[str]]] = {n: {c: [] for c in cols} for n, (_, cols) in tables.items()}
+    if not parts:
+        return out
+    levels = parts[0]
+    for p in parts[1:]:
+        levels = levels.unionByName(p)
+    for row in levels.distinct().collect():
+        out[row["TABLE"]][row["COLUMN_NAME"]].append(row["LEVEL"])
+    for vocab in out.values():
+        for c, vals in vocab.items():
+            if len(vals) > MAX_WIDE_LEVELS:
+                raise ValueError(f"column {c} has {len(vals)} levels, above {MAX_WIDE_LEVELS}")
+            vals.sort(key=_code_points)
+    return out
+
+
 def _code_points(s: str) -> list[int]:
     return [ord(ch) for ch in s]
 
@@ -143,11 +167,13 @@ def share_aggs(vocab: dict[str, list[str]], prefix: str, taken: set[str] | None
 
 
 def rollup_block(child: DataFrame, key: str, id_cols: Sequence[str], prefix: str,
-                 extra: Sequence[Column] = (), with_shares: bool = True) -> DataFrame:
+                 extra: Sequence[Column] = (), with_shares: bool = True,
+                 vocab: dict[str, list[str]] | None = None) -> DataFrame:
     """All rollups of one history table in one aggregation: means, shares, extras."""
     num = numeric_columns(child, [key, *id_cols])
     aggs = mean_aggs(num, prefix)
     if with_shares:
-        cats = string_columns(child, [key, *id_cols])
-        aggs += share_aggs(level_vocabulary(child, cats), prefix, {f"{prefix}{c}" for c in num})
+        if vocab is None:
+            vocab = level_vocabulary(child, string_columns(child, [key, *id_cols]))
+        aggs += share_aggs(vocab, prefix, {f"{prefix}{c}" for c in num})
     return child.groupBy(key).agg(*aggs, *extra)
