@@ -12,7 +12,7 @@ from tests.oracle_check import assert_same_rows, duckdb_frame
 
 JOBS = [
     "class_counts", "positive_weight", "balanced_weights", "holdout_split", "stratified_folds",
-    "missing_report", "profile_before", "low_cardinality_columns", "high_cardinality_columns",
+    "missing_report", "profile_before", "profile_after", "low_cardinality_columns", "high_cardinality_columns",
     "filled_applications", "flag_encoding", "employment_sentinel", "application_ratios",
     "category_vocabulary", "train_test_schema_diff", "duplicate_applications",
     "duplicate_history_rows", "describe_day_offsets", "feature_auc",
@@ -26,7 +26,7 @@ def test_matches_reference_sql(spark, sf001, job):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("job", ["filled_applications", "duplicate_applications",
+@pytest.mark.parametrize("job", ["filled_applications", "duplicate_applications", "profile_after",
                                  "category_vocabulary", "duplicate_history_rows"])
 def test_odd_rows(spark, odd_dir, job):
     got = getattr(applications, job)(spark, odd_dir).toPandas()
