@@ -27,38 +27,35 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Null texts stay null, lines under MIN_TOKENS words always stay, and rows
     that repeat an id count as one document.
     """
-    lines = F.split(text_col, "\n", -1)
-    around = F.transform(lines, lambda line, i: F.struct(
-        line.alias("line"), F.xxhash64(F.coalesce(F.get(lines, i - 1), F.get(lines, i + 1))).alias("context")))
-    words = F.split(F.regexp_replace(F.trim("line"), VARIABLE, "<*>"), r"\s+")
-    filed = cut_lineage(
-        docs.select(F.col(id_col).alias("id"), F.explode(around).alias("at")).select("id", "at.*")
-        .select("id", "context", F.xxhash64("line").alias("line"), words.alias("words"))
-        .where(F.size("words") >= MIN_TOKENS)
-        .select("id", "context", "line", F.explode(_templates(F.col("words"))).alias("template")))
+    filed = cut_lineage(_filed(docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n", -1).alias("lines"))))
     recurring = recurring_templates(filed, min_documents)
     dropped = (filed.join(recurring, "template", "left_semi").groupBy("id").agg(F.collect_set("line").alias("_dropped")))
-    kept = F.array_join(F.filter(lines, lambda line: ~F.array_contains("_dropped", F.xxhash64(line))), "\n")
+    kept = F.array_join(F.filter(F.split(text_col, "\n", -1), lambda line: ~F.array_contains("_dropped", F.xxhash64(line))), "\n")
     marked = docs.join(dropped, docs[id_col].eqNullSafe(dropped["id"]), "left")
     text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(kept)
     return marked.withColumn(text_col, text).select(*docs.columns)
 
 
-def _templates(words: Column) -> Column:
-    """The leaves of the template tree under which a line is filed.
+def _filed(texts: DataFrame) -> DataFrame:
+    """Each line under the leaves of the template tree that it belongs to.
 
     A leaf is given by the number of words, the leading ones, and the rest with
     one of its parts left open; lines that differ in one field meet in a leaf.
+    The context is the line before, or after the first.
     """
-    tail = F.size(words) - DEPTH
-    head = F.slice(words, 1, DEPTH)
-
-    def leaf(part: int) -> Column:
-        start, end = (tail * part / PARTS).cast("int"), (tail * (part + 1) / PARTS).cast("int")
-        return F.xxhash64(F.size(words), F.lit(part), head, F.slice(words, DEPTH + 1, start),
-                          F.slice(words, end + DEPTH + 1, F.size(words)))
-
-    return F.array(*(leaf(part) for part in range(PARTS)))
+    around = F.transform("lines", lambda line, i: F.struct(
+        F.trim(line).alias("trimmed"), F.xxhash64(line).alias("line"),
+        F.xxhash64(F.get("lines", F.when(i == 0, 1).otherwise(i - 1))).alias("context")))
+    lines = texts.select("id", F.explode(around).alias("at")).select("id", "at.*")
+    masked = F.when(F.col("trimmed").rlike("[0-9]"), F.regexp_replace("trimmed", VARIABLE, "<*>")).otherwise(F.col("trimmed"))
+    words = lines.select("id", "line", "context", F.split(masked, " ").alias("words"))
+    tail = F.size("words") - DEPTH
+    cuts = [(tail * part / PARTS).cast("int") for part in range(PARTS + 1)]
+    parts = [F.xxhash64(F.slice("words", DEPTH + 1 + a, b - a)).alias(f"part{n}") for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    head = F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("head")
+    leaves = [F.xxhash64("head", F.lit(n), *(f"part{m}" for m in range(PARTS) if m != n)) for n in range(PARTS)]
+    return (words.where(F.size("words") >= MIN_TOKENS).select("id", "line", "context", head, *parts)
+            .select("id", "line", "context", F.explode(F.array(*leaves)).alias("template")))
 
 
 def recurring_templates(filed: DataFrame, min_documents: int) -> DataFrame:
