@@ -80,25 +80,34 @@ class Grams:
         return grams[order], hashes[order], counts[order]
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """Counts in the narrowest type that holds them, after its width; nearly all fit a byte."""
+    kind = np.min_scalar_type(int(counts.max(initial=0)))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def unpacked(rows: pd.Series) -> np.ndarray:
+    return np.concatenate([np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64) for data in rows])
+
+
 def count_block(block: pd.DataFrame, shards: int) -> pd.DataFrame:
     """Training counts of a block's n-grams, cut into one row per shard of their hash range."""
     edges = np.array([(s << 64) // shards for s in range(1, shards)], np.uint64)
     rows = []
     for kind, (_, hashes, counts) in enumerate(Grams(block["text"], block["training"]).kinds):
         cuts = np.searchsorted(hashes, edges)
-        for shard, part in enumerate(zip(np.split(hashes, cuts), np.split(counts, cuts))):
-            rows.append((kind * shards + shard, block["block"].iloc[0], *(values.tobytes() for values in part)))
+        for shard, (grams, often) in enumerate(zip(np.split(hashes, cuts), np.split(counts, cuts))):
+            rows.append((kind * shards + shard, block["block"].iloc[0], grams.tobytes(), packed(often)))
     return pd.DataFrame(rows, columns=["shard", "block", "grams", "counts"])
 
 
 def merge_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of a shard's n-grams, given back to each block in the order it asked."""
     hashes = np.frombuffer(b"".join(rows["grams"]), np.uint64)
-    counts = np.frombuffer(b"".join(rows["counts"]), np.uint32)
     grams, place = np.unique(hashes, return_inverse=True)
-    total = np.bincount(place, counts, len(grams))
-    answers = np.split(total[place].astype(np.uint32), np.cumsum(rows["grams"].map(len) // 8)[:-1])
-    return pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "counts": [a.tobytes() for a in answers],
+    total = np.bincount(place, unpacked(rows["counts"]), len(grams)).astype(np.int64)
+    answers = np.split(total[place], np.cumsum(rows["grams"].map(len) // 8)[:-1])
+    return pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "counts": [packed(a) for a in answers],
                          "total": int(total.sum()), "kinds": int((total > 0).sum())})
 
 
@@ -106,7 +115,7 @@ def score_block(block: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
     grams = Grams(block["text"], block["training"])
     replies = replies.sort_values("shard")
     half = len(replies) // 2
-    words, pairs = (np.frombuffer(b"".join(part["counts"]), np.uint32) for part in (replies[:half], replies[half:]))
+    words, pairs = (unpacked(part["counts"]) for part in (replies[:half], replies[half:]))
     total, kinds = int(replies["total"][:half].sum()), int(replies["kinds"][:half].sum())
     count = np.empty(grams.size)
     count[grams.kinds[0][0]] = words
