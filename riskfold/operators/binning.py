@@ -83,18 +83,20 @@ def approx_edges(longv: DataFrame, n: int = 20, relative_error: float = 0.001,
 
     Inner edges are observed values whose rank is within ``relative_error * m``
     of the exact position; the outer edges are the exact minimum and maximum.
-    The same aggregation decides the route (more than two distinct values,
-    NULL counting as one) from a HyperLogLog count, which is exact at such
-    tiny cardinalities, so no separate routing pass is needed.
+    A feature is continuous with more than two distinct values, NULL counting
+    as one: a second pass looks for a value between the minimum and maximum.
     """
     inner = [k / n for k in range(1, n)]
     accuracy = int(1 / relative_error)
     agg = longv.groupBy(FEATURE).agg(
         F.min(VALUE).alias("_min"), F.max(VALUE).alias("_max"),
         F.percentile_approx(VALUE, inner, accuracy).alias("_inner"),
-        (F.approx_count_distinct(VALUE) + F.max(F.col(VALUE).isNull().cast("int"))).alias("_k"))
+        F.max(F.col(VALUE).isNull().cast("int")).alias("_gap"))
     if continuous_only:
-        agg = agg.where(F.col("_k") > 2)
+        ends = longv.join(F.broadcast(agg.select(FEATURE, "_min", "_max")), FEATURE)
+        between = ends.where((F.col(VALUE) > F.col("_min")) & (F.col(VALUE) < F.col("_max"))).select(FEATURE).distinct()
+        agg = agg.join(between.withColumn("_more", F.lit(1)), FEATURE, "left").where(
+            F.col("_more").isNotNull() | ((F.col("_gap") == 1) & (F.col("_min") < F.col("_max"))))
     edges = F.concat(F.array("_min"), F.col("_inner"), F.array("_max"))
     return agg.select(FEATURE, F.posexplode(edges).alias("EDGE_INDEX", "EDGE")).select(
         FEATURE, F.col("EDGE_INDEX").cast("int"), "EDGE")
@@ -213,8 +215,9 @@ def _monotone_flags(bins: DataFrame) -> DataFrame:
     """Per (feature, n): rates strictly up, strictly down, or all equal (exact integer test)."""
     w = Window.partitionBy(FEATURE, "N").orderBy("K")
     prev_e, prev_c = F.lag("EVENTS").over(w), F.lag("COUNT").over(w)
-    # rate_k vs rate_(k-1) by cross-multiplying counts: no rounding.
-    diff = F.signum(F.col("EVENTS") * prev_c - prev_e * F.col("COUNT"))
+    # rate_k vs rate_(k-1) by cross-multiplying counts: no rounding, and room for large counts.
+    events, prev_e = F.col("EVENTS").cast("decimal(19,0)"), prev_e.cast("decimal(19,0)")
+    diff = F.signum(events * prev_c.cast("decimal(18,0)") - prev_e * F.col("COUNT").cast("decimal(18,0)"))
     d = bins.select(FEATURE, "N", diff.alias("_s")).where(F.col("_s").isNotNull())
     return d.groupBy(FEATURE, "N").agg(
         (F.min("_s") == 1).alias("_up"), (F.max("_s") == -1).alias("_down"),

@@ -23,10 +23,10 @@ def grouped_auc(scored: DataFrame, keys: Sequence[str], score: str, label: str)
         base, keys, score,
         {"_pos": (F.col(label) == 1).cast("bigint"), "_neg": (F.col(label) != 1).cast("bigint")})
     part = sums.groupBy(*keys).agg(
-        F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_num"),
+        F.sum(F.col("_pos").cast("double") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_num"),
         F.sum("_pos").alias("POSITIVES"), F.sum("_neg").alias("_negs"))
     auc = F.when((F.col("POSITIVES") > 0) & (F.col("_negs") > 0),
-                 F.col("_num") / (F.col("POSITIVES") * F.col("_negs")))
+                 F.col("_num") / (F.col("POSITIVES").cast("double") * F.col("_negs")))
     return part.select(*keys, (F.col("POSITIVES") + F.col("_negs")).cast("bigint").alias("ROWS"),
                        F.col("POSITIVES").cast("bigint"), auc.cast("double").alias("AUC"))
 

@@ -156,7 +156,9 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(c).alias("COLUMN_NAME"),
                                  F.col(c).cast("double").alias("V")) for c in cols])
     longv = train.select(LABEL, F.inline(entries))
-    return grouped_auc(longv, ["COLUMN_NAME"], "V", LABEL)
+    names = spark.createDataFrame([(c,) for c in cols], "COLUMN_NAME string")
+    found = names.join(grouped_auc(longv, ["COLUMN_NAME"], "V", LABEL), "COLUMN_NAME", "left")
+    return found.fillna(0, ["ROWS", "POSITIVES"])  # a column without any value has no AUC
 
 
 # ---------------------------------------------------------------- cleaning

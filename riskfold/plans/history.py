@@ -121,13 +121,3 @@ def pos_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each applicant's card statements at each category level."""
     return _shares_job(spark, data_dir, "credit_card_balance")
-
-
-def applicant_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per application (train and test) with every history rollup.
-
-    Applicant columns keep their stored values here; encoding happens in the
-    modelling jobs, fitted on training rows.
-    """
-    children = {name: table(spark, data_dir, name) for name in HISTORY_PREFIX}
-    return feature_table(applications(spark, data_dir), children)

@@ -82,3 +82,11 @@ def test_approx_profile_within_ten_percent(spark, sf001):
         ).fetchall()[0]
         assert abs(r.APPROX_DISTINCT - exact) <= 0.1 * exact, r
         assert r.MISSING_PERCENT == pytest.approx(100.0 * missing / rows)
+
+
+def test_auc_of_a_column_without_values(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, 0, 0.1, None), (2, 0, 0.4, None), (3, 1, 0.4, None), (4, 1, 0.8, None)],
+                                 "SK_ID_CURR long, TARGET int, A double, B double")
+    monkeypatch.setattr(applications, "train_table", lambda spark, data_dir: rows)
+    got = {r["COLUMN_NAME"]: tuple(r)[1:] for r in applications.feature_auc(spark, "").collect()}
+    assert got == {"A": (4, 2, 0.875), "B": (0, 0, None)}

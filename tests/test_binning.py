@@ -162,3 +162,16 @@ def test_approx_edges_close_to_exact(spark, sf001):
     j = approx.join(exact, ["COLUMN_NAME", "EDGE_INDEX"])
     assert j.count() == exact.count()
     assert j.where((F.col("EDGE_INDEX").isin(0, 20)) & (F.col("A") != F.col("EDGE"))).count() == 0
+
+
+def test_approx_edges_route_exactly(spark):
+    values = [(f"three{i}", float(v)) for i in range(300) for v in (i, i + 1, i + 2)]
+    values += [("two", 1.0), ("two", 2.0), ("gap", 1.0), ("gap", 2.0), ("gap", None), ("one", 1.0), ("one", None)]
+    edges = binning.approx_edges(spark.createDataFrame(values, "VAR_NAME string, X double"))
+    assert {r[0] for r in edges.select("VAR_NAME").distinct().collect()} == {f"three{i}" for i in range(300)} | {"gap"}
+
+
+def test_monotone_flags_with_large_counts(spark):
+    bins = [("v", 3, k, 20_000_000_000 + k, 10_000_000_000 + 2 * k) for k in range(3)]
+    row = binning._monotone_flags(spark.createDataFrame(bins, "VAR_NAME string, N int, K int, COUNT long, EVENTS long")).first()
+    assert row["_up"] and not row["_down"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskfold.operators.features import bureau_summary_block
 from riskfold.operators.rollup import attach_features, rollup_category_share
-from riskfold.plans import history
+from riskfold.plans import applications, history, pipeline
 from riskfold.plans.oracle import load_sql
 from tests.oracle_check import assert_same_rows, duckdb_frame
 
@@ -71,14 +71,24 @@ def test_shares_keep_null_rows_in_denominator(spark):
 
 
 def test_feature_table_has_one_row_per_application(spark, sf0001):
-    out = history.applicant_feature_table(spark, sf0001)
+    out = pipeline.applicant_feature_table(spark, sf0001)
     n = out.count()
     assert n == out.select("SK_ID_CURR").distinct().count()
     assert out.where(F.col("BUREAU_LOAN_COUNT").isNull()).count() == 0
+    assert [name for name, kind in out.dtypes if kind == "string"] == ["SPLIT"]
+
+
+def test_feature_table_has_the_ratios_of_the_ratio_job(spark, sf001):
+    ratios = applications.application_ratios(spark, sf001)
+    names = [c for c in ratios.columns if c not in ("SK_ID_CURR", "SPLIT")]
+    columns = ["SK_ID_CURR", *(F.col(c).cast("double") for c in names)]
+    both = ratios.select(*columns).union(pipeline.applicant_feature_table(spark, sf001).select(*columns))
+    assert len(names) == 4
+    assert both.distinct().count() == ratios.count()
 
 
 def test_feature_table_agrees_with_rollup_jobs(spark, sf001):
-    wide = history.applicant_feature_table(spark, sf001)
+    wide = pipeline.applicant_feature_table(spark, sf001)
     for job in ("bureau_numeric_means", "bureau_summary", "previous_features", "pos_features",
                 "installment_features", "card_features"):
         part = getattr(history, job)(spark, sf001)

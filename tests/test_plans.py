@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskfold.plans import applications, binning, history
+from riskfold.plans import applications, binning, history, pipeline
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -12,7 +12,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 JOBS = [
     (history, "debt_ratio_class_mix"), (history, "bureau_summary"),
     (history, "installment_features"), (history, "previous_category_shares"),
-    (history, "applicant_feature_table"), (applications, "profile_before"),
+    (pipeline, "applicant_feature_table"), (applications, "profile_before"),
     (applications, "feature_auc"), (applications, "stratified_folds"),
     (applications, "duplicate_applications"), (binning, "quantile_bin_edges"),
     (binning, "woe_table"),
