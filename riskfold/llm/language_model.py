@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes in a block, on average.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
+#: Blocks for each shard of the counts, so that a block's questions come in few rows.
+SHARD_BLOCKS = 4
 #: Weight of the word frequencies against a context's own counts.
 PRIOR = 20.0
 UPPER = bytes(range(65, 91))
@@ -46,8 +48,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                        F.coalesce(training, F.lit(False)).alias("training"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
+    shards = math.ceil(blocks / SHARD_BLOCKS)
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks))).groupBy("block")
-    counted = dealt.applyInPandas(lambda block: count_block(block, blocks), COUNTS)
+    counted = dealt.applyInPandas(lambda block: count_block(block, shards), COUNTS)
     replies = counted.groupBy("shard").applyInPandas(merge_shard, REPLIES)
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {SCORES}"
     return (dealt.cogroup(replies.groupBy("block")).applyInPandas(score_block, schema)
