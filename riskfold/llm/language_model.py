@@ -93,6 +93,15 @@ def unpacked(rows: pd.Series) -> np.ndarray:
     return np.concatenate([np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64) for data in rows])
 
 
+def planes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes byte by byte; their leading bytes hardly change, so the shuffle packs those well."""
+    return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def count_block(block: pd.DataFrame, shards: int) -> pd.DataFrame:
     """Training counts of a block's n-grams, cut into one row per shard of their hash range."""
     edges = np.array([(s << 64) // shards for s in range(1, shards)], np.uint64)
@@ -100,13 +109,13 @@ def count_block(block: pd.DataFrame, shards: int) -> pd.DataFrame:
     for kind, (_, hashes, counts) in enumerate(Grams(block["text"], block["training"]).kinds):
         cuts = np.searchsorted(hashes, edges)
         for shard, (grams, often) in enumerate(zip(np.split(hashes, cuts), np.split(counts, cuts))):
-            rows.append((kind * shards + shard, block["block"].iloc[0], grams.tobytes(), packed(often)))
+            rows.append((kind * shards + shard, block["block"].iloc[0], planes(grams), packed(often)))
     return pd.DataFrame(rows, columns=["shard", "block", "grams", "counts"])
 
 
 def merge_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of a shard's n-grams, given back to each block in the order it asked."""
-    hashes = np.frombuffer(b"".join(rows["grams"]), np.uint64)
+    hashes = np.concatenate([from_planes(data) for data in rows["grams"]])
     grams, place = np.unique(hashes, return_inverse=True)
     total = np.bincount(place, unpacked(rows["counts"]), len(grams)).astype(np.int64)
     answers = np.split(total[place], np.cumsum(rows["grams"].map(len) // 8)[:-1])
