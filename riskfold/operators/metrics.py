@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.operators.ranking import value_prefix_sums
+from riskfold.operators.ranking import row_positions, value_prefix_sums
 
 
 def grouped_auc(scored: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:
@@ -40,3 +40,12 @@ def roc_auc(scored: DataFrame, score: str, label: str) -> float | None:
 
 def accuracy(scored: DataFrame, prediction: str, label: str) -> DataFrame:
     return scored.agg(F.avg((F.col(prediction) == F.col(label)).cast("double")).alias("ACCURACY"))
+
+
+def calibration(scored: DataFrame, group: str, key: str, score: str, label: str) -> DataFrame:
+    """Predicted and observed rate of positives per decile of the score; equal scores are ordered by key."""
+    placed = row_positions(scored.select(group, key, score, label), [group], [score, key])
+    decile = F.expr("int(10 * _pos div _n) + 1").alias("DECILE")
+    return placed.groupBy(group, decile).agg(
+        F.count("*").alias("ROWS"), F.count_if(F.col(label) == 1).alias("DEFAULTS"), F.avg(score).alias("PREDICTED_RATE"),
+        F.avg((F.col(label) == 1).cast("int")).alias("OBSERVED_RATE"))

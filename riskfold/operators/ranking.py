@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskfold.session import cut_lineage
+
 # Target number of distinct values handled by one ordered window task.
 VALUES_PER_RANGE = 2_000_000
 MAX_RANGES = 4096
@@ -134,3 +136,18 @@ def interpolated_quantiles(values: DataFrame, keys: Sequence[str], value: str,
     q = F.when(F.col("_rem") == 0, F.col("_v_lo").cast("double")).otherwise(
         F.col("_v_lo").cast("double") + (F.col("_v_hi") - F.col("_v_lo")).cast("double") * d)
     return out.select(*keys, "_num", "_den", "_m", q.alias("_q"))
+
+
+def row_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_pos``, each row's 0-based place among its ``keys`` by ``order``, and ``_n``, their row count.
+
+    Rows are dealt out by ranges of the keys and the order, so no group is sorted in one task.
+    """
+    ranged = cut_lineage(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"),
+                            F.sum("_rows").over(Window.partitionBy(*keys)).alias("_n"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    return (ranged.withColumn("_place", place).join(F.broadcast(offsets), [*keys, "_range"])
+            .withColumn("_pos", F.col("_before") + F.col("_place") - 1).drop("_range", "_place", "_before"))

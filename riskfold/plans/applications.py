@@ -240,3 +240,16 @@ def train_test_schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("COLUMN_NAME", in_train.alias("IN_TRAIN"), in_test.alias("IN_TEST"),
                        ((in_train & in_test) | (F.col("COLUMN_NAME") == LABEL)).alias("KEPT"))
 
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of both tables as stored, encoded on their own, and with shared columns only."""
+    names = train_test_schema_diff(spark, data_dir)
+    train_columns, test_columns, shared = names.agg(
+        F.count_if("IN_TRAIN"), F.count_if("IN_TEST"), F.count_if(F.col("IN_TRAIN") & F.col("IN_TEST"))).first()
+    train, test = train_table(spark, data_dir), test_table(spark, data_dir)
+    columns = {"train": (len(train.columns), train_columns, shared + 1),  # the label is only there
+               "test": (len(test.columns), test_columns, shared)}
+    rows = {"train": train.count(), "test": test.count()}
+    shapes = [(stage, part, rows[part], counts[i]) for part, counts in columns.items()
+              for i, stage in enumerate(("stored", "encoded", "aligned"))]
+    return spark.createDataFrame(shapes, "STAGE string, SPLIT string, ROWS bigint, COLUMNS bigint")

@@ -19,6 +19,10 @@ from riskfold.plans.common import application_keys, applications, table, train_t
 from riskfold.sources.tables import HISTORY_PREFIX, KEY, LABEL
 
 
+#: Monthly statuses of a credit at other lenders: closed, unknown, and how late payments are.
+BALANCE_STATUSES = ("C", "X", "0", "1", "2", "3", "4", "5")
+
+
 def debt_ratio_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each label among training applicants whose debt exceeds half their credit.
 
@@ -121,3 +125,32 @@ def pos_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each applicant's card statements at each category level."""
     return _shares_job(spark, data_dir, "credit_card_balance")
+
+
+def bureau_balance_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each bureau credit's months at every status, averaged per applicant, 0 without months."""
+    names = {status: f"BALANCE_STATUS_{status}" for status in BALANCE_STATUSES}
+    shares = [F.avg(F.col("STATUS").eqNullSafe(F.lit(s)).cast("int")).alias(name) for s, name in names.items()]
+    credits = table(spark, data_dir, "bureau_balance").groupBy("SK_ID_BUREAU").agg(*shares)
+    # bureau may repeat a credit's row
+    owners = table(spark, data_dir, "bureau").groupBy("SK_ID_BUREAU").agg(F.min(KEY).alias(KEY))
+    block = owners.join(credits, "SK_ID_BUREAU").groupBy(KEY).agg(*[F.avg(name).alias(name) for name in names.values()])
+    return attach_features(application_keys(spark, data_dir), block, KEY)
+
+
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of late rows and most days late per applicant in each payment history, 0 without any."""
+    days_late = {
+        "installments_payments": F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT"),
+        "pos_cash_balance": F.col("SK_DPD"),
+        "credit_card_balance": F.col("SK_DPD"),
+        "bureau": F.col("CREDIT_DAY_OVERDUE"),
+    }
+    out = application_keys(spark, data_dir)
+    for name, days in days_late.items():
+        prefix = HISTORY_PREFIX[name]
+        block = table(spark, data_dir, name).groupBy(KEY).agg(
+            F.avg((days > 0).cast("int")).alias(f"{prefix}LATE_SHARE"),
+            F.greatest(F.max(days), F.lit(0)).cast("double").alias(f"{prefix}MAX_DAYS_LATE"))
+        out = attach_features(out, block, KEY)
+    return out

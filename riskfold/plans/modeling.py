@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators import models, split
-from riskfold.operators.metrics import grouped_auc
+from riskfold.operators.metrics import calibration, grouped_auc
 from riskfold.plans.common import train_table
 from riskfold.sources.tables import KEY, LABEL
 
@@ -73,13 +73,23 @@ def boosted_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_scores(spark, data_dir, "boosted")
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout accuracy and AUC of the three classifiers, each fitted once on the training split."""
+def _scores_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout scores of the three classifiers, each fitted once on the training split."""
     enc = models.ApplicantEncoder(exclude=[KEY, LABEL]).fit(split_training(spark, data_dir)[0])
     parts = []
     for kind in ("logistic", "forest", "boosted"):
         parts.append(holdout_scores(spark, data_dir, kind, enc).withColumn("MODEL", F.lit(kind)))
-    scored = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed default rate per score decile of each classifier on the holdout rows."""
+    return calibration(_scores_by_model(spark, data_dir), "MODEL", KEY, "PROBABILITY", LABEL)
+
+
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy and AUC of the three classifiers."""
+    scored = _scores_by_model(spark, data_dir)
     acc = scored.groupBy("MODEL").agg(
         F.count(F.lit(1)).alias("ROWS"),
         F.avg((F.col("PREDICTION") == F.col(LABEL)).cast("double")).alias("ACCURACY"))

@@ -90,3 +90,16 @@ def test_auc_of_a_column_without_values(spark, monkeypatch):
     monkeypatch.setattr(applications, "train_table", lambda spark, data_dir: rows)
     got = {r["COLUMN_NAME"]: tuple(r)[1:] for r in applications.feature_auc(spark, "").collect()}
     assert got == {"A": (4, 2, 0.875), "B": (0, 0, None)}
+
+
+def test_table_shapes_count_levels(spark, sf001):
+    """Each text column but a flag gives one column per level after the first."""
+    got = {(r["STAGE"], r["SPLIT"]): (r["ROWS"], r["COLUMNS"]) for r in applications.table_shapes(spark, sf001).collect()}
+    flags = ("FLAG_OWN_CAR", "FLAG_OWN_REALTY", "EMERGENCYSTATE_MODE")
+    for part in ("train", "test"):
+        stored = duckdb_frame(sf001, f"SELECT * FROM application_{part}")
+        text = [c for c in stored.select_dtypes(["object", "string"]) if c not in flags]
+        encoded = stored.shape[1] - len(text) + sum(max(stored[c].nunique() - 1, 0) for c in text)
+        assert got["stored", part] == stored.shape and got["encoded", part] == (len(stored), encoded)
+        assert got["aligned", part][0] == len(stored)
+    assert got["aligned", "train"][1] == got["aligned", "test"][1] + 1

@@ -23,6 +23,8 @@ JOBS = [
     "previous_category_shares",
     "pos_category_shares",
     "card_category_shares",
+    "bureau_balance_status_shares",
+    "lateness_profile",
 ]
 
 
@@ -33,7 +35,8 @@ def test_matches_reference_sql(spark, sf001, job):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("job", ["bureau_summary", "installment_features", "pos_category_shares"])
+@pytest.mark.parametrize("job", ["bureau_summary", "installment_features", "pos_category_shares",
+                                 "bureau_balance_status_shares"])
 def test_odd_rows(spark, odd_dir, job):
     got = getattr(history, job)(spark, odd_dir).toPandas()
     want = duckdb_frame(odd_dir, load_sql(job))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskfold.operators import ranking
+from riskfold.operators import metrics, ranking
 from riskfold.plans import applications, binning
 from riskfold.plans.oracle import load_sql
 from tests.oracle_check import assert_same_rows, duckdb_frame
@@ -26,3 +26,20 @@ def test_order_statistics_with_weights(spark):
     got = {r["_num"]: r["_q"] for r in q.collect()}
     # rows 1, 1, 1, 2, 5, 5: median at position 2.5 -> between 1 and 2
     assert got == {0: 1.0, 1: 1.5, 2: 5.0}
+
+
+def test_calibration_deciles_match_sorted_rows(spark):
+    """Many equal scores, so that ties decide where a decile ends."""
+    rows = [("a", i, (i * 7 % 4) / 4, int(i % 3 == 0)) for i in range(57)] + [("b", i, 0.5, 1) for i in range(4)]
+    scored = spark.createDataFrame(rows, "m string, id bigint, p double, y int")
+    got = {(r["m"], r["DECILE"]): tuple(r)[2:] for r in metrics.calibration(scored, "m", "id", "p", "y").collect()}
+    want = {}
+    for model in ("a", "b"):
+        ordered = sorted((p, i, y) for m, i, p, y in rows if m == model)
+        for decile in range(1, 11):
+            part = [r for at, r in enumerate(ordered) if 10 * at // len(ordered) + 1 == decile]
+            if part:
+                positives = sum(y for _, _, y in part)
+                want[model, decile] = (len(part), positives, sum(p for p, _, _ in part) / len(part), positives / len(part))
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
