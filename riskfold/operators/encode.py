@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.expressions import flag_map
+from riskfold.operators.ranking import row_positions
 from riskfold.operators.rollup import safe_column_names, unpivot_levels
 
 # Yes/no columns of the applicant tables and their (yes, no) spellings.
@@ -42,19 +43,19 @@ def level_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     levels = (unpivot_levels(df.select(*cols).withColumn("_k", F.lit(0)), "_k", list(cols))
               .where(F.col("LEVEL").isNotNull()).select("COLUMN_NAME", "LEVEL").distinct())
     # Strings order by their UTF-8 bytes, which is code-point order.
-    rank = F.row_number().over(Window.partitionBy("COLUMN_NAME").orderBy("LEVEL"))
-    return levels.select("COLUMN_NAME", "LEVEL", rank.cast("int").alias("LEVEL_RANK"))
+    placed = row_positions(levels, ["COLUMN_NAME"], ["LEVEL"])
+    return placed.select("COLUMN_NAME", "LEVEL", (F.col("_pos") + 1).cast("int").alias("LEVEL_RANK"))
 
 
 def collect_vocabulary(levels: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS
                        ) -> dict[str, list[str]]:
     """Bring a fitted vocabulary to the driver (bounded: at most ``max_levels`` per column)."""
+    wide = levels.where(F.col("LEVEL_RANK") == max_levels + 1).select("COLUMN_NAME").first()
+    if wide:
+        raise ValueError(f"{wide['COLUMN_NAME']} has more than {max_levels} levels; not a category")
     vocab: dict[str, list[str]] = {c: [] for c in cols}
     for r in levels.orderBy("COLUMN_NAME", "LEVEL_RANK").collect():
         vocab[r["COLUMN_NAME"]].append(r["LEVEL"])
-    for c, v in vocab.items():
-        if len(v) > max_levels:
-            raise ValueError(f"{c} has {len(v)} levels (limit {max_levels}); not a category")
     return vocab
 
 
