@@ -15,6 +15,8 @@ MIN_TOKENS = 6
 DEPTH = 3
 #: Parts of the other words, of which one may vary as a whole.
 PARTS = 3
+#: Lines between a line and the one that tells its surroundings.
+REACH = 3
 #: A word with a digit, as in dates, amounts and identifiers.
 VARIABLE = r"[^\s]*[0-9][^\s]*"
 
@@ -41,12 +43,18 @@ def _filed(texts: DataFrame) -> DataFrame:
 
     A leaf is given by the number of words, the leading ones, and the rest with
     one of its parts left open; lines that differ in one field meet in a leaf.
-    The context is the line before, or after the first.
+    The context is the line next before and the one REACH places before, so
+    that lines of a shared block see what surrounds the block; where there is
+    none before, one after is taken.  Blank lines don't count.
     """
+    def beside(i: Column, places: int) -> Column:
+        return F.get("lines", F.when(i >= places, i - places).otherwise(i + places))
+
     around = F.transform("lines", lambda line, i: F.struct(
         F.trim(line).alias("trimmed"), F.xxhash64(line).alias("line"),
-        F.xxhash64(F.get("lines", F.when(i == 0, 1).otherwise(i - 1))).alias("context")))
-    lines = texts.select("id", F.explode(around).alias("at")).select("id", "at.*")
+        F.xxhash64(beside(i, 1), beside(i, REACH)).alias("context")))
+    written = texts.select("id", F.filter("lines", lambda line: F.trim(line) != "").alias("lines"))
+    lines = written.select("id", F.explode(around).alias("at")).select("id", "at.*")
     masked = F.when(F.col("trimmed").rlike("[0-9]"), F.regexp_replace("trimmed", VARIABLE, "<*>")).otherwise(F.col("trimmed"))
     words = lines.select("id", "line", "context", F.split(masked, " ").alias("words"))
     tail = F.size("words") - DEPTH
@@ -61,8 +69,8 @@ def _filed(texts: DataFrame) -> DataFrame:
 def recurring_templates(filed: DataFrame, min_documents: int) -> DataFrame:
     """Templates that recur in documents which are otherwise different.
 
-    Lines of copied documents recur as well, but after the same line each time.
-    A template counts if it follows different lines in at least
+    Lines of copied documents recur as well, but in the same surroundings each
+    time.  A template counts if it has different contexts in at least
     ``min_documents`` documents, and no one context makes up over half of its
     lines.
     """

@@ -20,3 +20,19 @@ def test_drops_templates_only(spark):
     assert {kept[i] for i in range(10, 40)} == {copied}
     assert (kept[50], kept[51], kept[None]) == (None, "", "x\n\ny")
     assert templates.drop_recurring_lines(frame.limit(0)).count() == 0
+
+
+def test_shared_block_between_blank_lines(spark):
+    # invented prose around a notice of three lines
+    words = ["red", "blue", "green", "black", "white"]
+    notice = ["this notice must stay with every copy of it", "no part of it may be sold without our consent",
+              "ask the office for the terms that apply here"]
+    before = ["the {} boat left the harbour before the sun rose", "its {} sails were mended twice on the way"]
+    after = ["a {} gull followed it for most of the day", "by night the {} lamp could be seen from shore"]
+    docs = [(i, "\n\n".join(line.format(word) for line in [f"{word} {before[0]}", f"{word} {before[1]}", *notice,
+                                                          f"{word} {after[0]}", f"{word} {after[1]}"]))
+            for i, word in enumerate(words)]
+    kept = templates.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    for row in kept.collect():
+        assert [line for line in row["text"].split("\n") if line] == [
+            f"{words[row['doc_id']]} {line.format(words[row['doc_id']])}" for line in before + after]
