@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.operators import binning, woe
-from riskfold.plans.common import train_table
+from riskfold.operators import binning, drift, woe
+from riskfold.plans.common import test_table, train_table
 from riskfold.sources.tables import KEY, LABEL
 
 IV_THRESHOLD = 0.02
@@ -83,3 +83,12 @@ def iv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_by_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training features whose information value exceeds 0.02."""
     return woe.select_by_iv(iv_summary(spark, data_dir), IV_THRESHOLD)
+
+
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of every feature from the training to the test applications, over the training bins."""
+    train, _, values = _continuous(spark, data_dir)
+    test = test_table(spark, data_dir)
+    inner = binning.quantile_edges(values, 20).where(F.col("EDGE_INDEX").between(1, 19))
+    cuts = {r[0]: r[1] for r in inner.groupBy(binning.FEATURE).agg(F.collect_set("EDGE")).collect()}
+    return drift.population_stability(train, test, [c for c in test.columns if c != KEY], cuts)

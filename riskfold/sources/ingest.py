@@ -9,12 +9,13 @@ is read once for counting and once for writing.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskfold.sources.tables import SCHEMAS, SOURCE_TABLES, clean_nans, read_table
+from riskfold.sources.tables import SCHEMAS, SOURCE_TABLES, clean_nans, read_table, scan_csv
 
 
 def id_columns(df: DataFrame) -> list[str]:
@@ -61,3 +62,32 @@ def ingest_tables(spark: SparkSession, source_dir: str, target_dir: str,
         report = report.unionByName(p)
     report.write.mode("overwrite").parquet(f"{target_dir}/load_report")
     return spark.read.parquet(f"{target_dir}/load_report")
+
+
+def load_csv_tables(spark: SparkSession, csv_dir: str, target_dir: str,
+                    names: Iterable[str] | None = None) -> DataFrame:
+    """Load ``<csv_dir>/<name>`` (a CSV file or a folder of them) into ``<target_dir>/<name>`` for every table.
+
+    Returns what arrived, one row per column: see :func:`column_totals`.
+    """
+    parts = []
+    for name in names or SOURCE_TABLES:
+        scan_csv(spark, f"{csv_dir}/{name}", SCHEMAS[name]).write.mode("overwrite").parquet(f"{target_dir}/{name}")
+        parts.append(column_totals(spark.read.parquet(f"{target_dir}/{name}"), name))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def column_totals(df: DataFrame, name: str) -> DataFrame:
+    """(TABLE_NAME, COLUMN_NAME, COLUMN_TYPE, ROWS, MISSING, TOTAL) of every column, in one aggregation.
+
+    TOTAL adds up the values of a column, or the lengths of its texts.
+    """
+    def total(f: T.StructField) -> F.Column:
+        value = F.length(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        return F.coalesce(F.sum(value.cast("double")), F.lit(0.0))
+
+    columns = F.array(*[F.struct(
+        F.lit(name).alias("TABLE_NAME"), F.lit(f.name).alias("COLUMN_NAME"), F.lit(f.dataType.simpleString()).alias("COLUMN_TYPE"),
+        F.count("*").alias("ROWS"), F.count_if(F.col(f.name).isNull()).alias("MISSING"), total(f).alias("TOTAL"))
+        for f in df.schema])
+    return df.agg(columns.alias("columns")).select(F.inline("columns"))

@@ -165,28 +165,20 @@ def load_tables(
     return {n: read_table(spark, base_dir, n, clean=clean) for n in (names or SOURCE_TABLES)}
 
 
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    na_tokens: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "NULL", "null"),
-) -> DataFrame:
-    """Read a headed CSV file with a declared schema.
+#: Spellings of a missing value in CSV files, besides the empty field.
+MISSING_TOKENS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+                  "NA", "NULL", "NaN", "n/a", "nan", "null")
+
 
-    Fields are read as text first, so any NA token (not just one ``nullValue``)
-    becomes NULL before the cast to the declared type.
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
+             missing: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+    """Read UTF-8 CSV files with a header that names the columns of ``schema`` in order.
+
+    Quoted fields may hold commas, line breaks and doubled quotes.  Fields are
+    read as text first, so that any missing-value token becomes NULL before
+    the cast; other text stays as it is, outer spaces included.
     """
-    raw = spark.read.csv(
-        path,
-        header=True,
-        schema=T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields]),
-        escape='"',
-        enforceSchema=True,
-    )
-    tokens = list(na_tokens)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        c = F.when(c.isin(tokens), F.lit(None)).otherwise(c)
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    raw = spark.read.csv(path, schema=T.StructType([T.StructField(f.name, T.StringType()) for f in schema]),
+                         header=True, enforceSchema=False, multiLine=True, lineSep="\n", escape='"')
+    tokens = ["", *missing]
+    return raw.select(*[F.when(~F.col(f.name).isin(tokens), F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema])
