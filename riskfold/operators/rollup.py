@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold.functions.expressions import zero_if_null
+from riskfold.session import cut_lineage
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
@@ -85,46 +87,30 @@ def rollup_category_share(child: DataFrame, key: str, cols: Sequence[str]) -> Da
 
 
 def level_vocabulary(child: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Distinct non-NULL levels per column, sorted by code point.
-
-    This is bounded metadata (the number of distinct labels), gathered in one
-    distributed aggregation; the driver receives only the distinct levels.
-    """
-    if not cols:
-        return {}
-    levels = (unpivot_levels(child.select(*cols).withColumn("_k", F.lit(0)), "_k", cols)
-              .where(F.col("LEVEL").isNotNull())
-              .select("COLUMN_NAME", "LEVEL").distinct())
-    out: dict[str, list[str]] = {c: [] for c in cols}
-    for row in levels.collect():
-        out[row["COLUMN_NAME"]].append(row["LEVEL"])
-    for c, vals in out.items():
-        if len(vals) > MAX_WIDE_LEVELS:
-            raise ValueError(f"column {c} has {len(vals)} levels, above {MAX_WIDE_LEVELS}")
-        vals.sort(key=_code_points)
-    return out
+    """Distinct non-NULL levels per column, sorted by code point."""
+    return level_vocabularies({"": (child, cols)})[""]
 
 
 def level_vocabularies(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, dict[str, list[str]]]:
-    """:func:`level_vocabulary` of several tables in one distributed job."""
-    parts = []
-    for name, (df, cols) in tables.items():
-        if cols:
-            parts.append(unpivot_levels(df.select(*cols).withColumn("_k", F.lit(0)), "_k", list(cols))
-                         .where(F.col("LEVEL").isNotNull())
-                         .select(F.lit(name).alias("TABLE"), "COLUMN_NAME", "LEVEL"))
+    """:func:`level_vocabulary` of several tables in one distributed job.
+
+    Levels are counted first, so the driver never receives more than
+    MAX_WIDE_LEVELS of a column; a column with more raises an error.
+    """
     out: dict[str, dict[str, list[str]]] = {n: {c: [] for c in cols} for n, (_, cols) in tables.items()}
+    parts = [unpivot_levels(df.select(*cols).withColumn("_k", F.lit(0)), "_k", list(cols))
+             .where(F.col("LEVEL").isNotNull()).select(F.lit(name).alias("TABLE"), "COLUMN_NAME", "LEVEL")
+             for name, (df, cols) in tables.items() if cols]
     if not parts:
         return out
-    levels = parts[0]
-    for p in parts[1:]:
-        levels = levels.unionByName(p)
-    for row in levels.distinct().collect():
+    levels = cut_lineage(reduce(DataFrame.unionByName, parts).distinct())
+    wide = levels.groupBy("TABLE", "COLUMN_NAME").count().where(F.col("count") > MAX_WIDE_LEVELS).first()
+    if wide:
+        raise ValueError(f"column {wide['COLUMN_NAME']} has {wide['count']} levels, above {MAX_WIDE_LEVELS}")
+    for row in levels.collect():
         out[row["TABLE"]][row["COLUMN_NAME"]].append(row["LEVEL"])
     for vocab in out.values():
-        for c, vals in vocab.items():
-            if len(vals) > MAX_WIDE_LEVELS:
-                raise ValueError(f"column {c} has {len(vals)} levels, above {MAX_WIDE_LEVELS}")
+        for vals in vocab.values():
             vals.sort(key=_code_points)
     return out
 
@@ -135,16 +121,17 @@ def _code_points(s: str) -> list[int]:
 
 def safe_column_names(prefix: str, column: str, levels: Sequence[str],
                       taken: set[str] | None = None) -> list[str]:
-    """Readable, unique (case-insensitively) column names for indicator levels.
+    """Column names for indicator levels: the level's text as stored.
 
-    Anything but letters, digits and ``_`` becomes ``_``.  Levels that collide
-    after that (``"Laborers"`` vs ``"Laborers "`` or ``"laborers"``) get a
-    numeric suffix in code-point order, so names are stable for a vocabulary.
+    Only dots and backquotes, which have a meaning in column references, become
+    ``_``.  Spark ignores case in names, so levels that differ in nothing else
+    (``"Laborers"`` and ``"laborers"``) get a numeric suffix in code-point
+    order, and names are stable for a vocabulary.
     """
     used = {t.lower() for t in (taken or set())}
     names = []
     for lv in levels:
-        base = f"{prefix}{column}_{re.sub(r'[^0-9A-Za-z_]+', '_', lv).strip('_') or 'blank'}"
+        base = f"{prefix}{column}_{re.sub('[.`]', '_', lv)}"
         name, i = base, 2
         while name.lower() in used:
             name = f"{base}_{i}"

@@ -70,7 +70,8 @@ def current_features(spark: SparkSession, state_dir: str) -> DataFrame:
     return latest.select(KEY, F.col("t.INSTA_ROWS").cast("bigint").alias("INSTA_ROWS"), *means)
 
 
-def stream_installment_features(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+def stream_installment_features(spark: SparkSession, landing_dir: str, state_dir: str,
+                                files_per_batch: int = 1) -> DataFrame:
     """Run the stream over ``landing_dir`` and return the current feature table."""
-    run(spark, landing_dir, state_dir)
+    run(spark, landing_dir, state_dir, files_per_batch)
     return current_features(spark, state_dir)
