@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.operators import models, split
+from riskfold.operators import models, scorecard, split, woe
 from riskfold.operators.metrics import calibration, grouped_auc
-from riskfold.plans.common import train_table
+from riskfold.plans.common import test_table, train_table
+from riskfold.session import cut_lineage, job_dir
 from riskfold.sources.tables import KEY, LABEL
 
 SEED = 1
@@ -110,3 +111,13 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(models.score(model, x.where(F.col("FOLD") == f), keep=[KEY, "FOLD", LABEL]))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select(KEY, F.col("FOLD").cast("int"), F.col(LABEL).cast("int"), "PREDICTION")
+
+
+def credit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per bin of the selected features; writes every test application's log-odds to the job's folder."""
+    tr, _ = split_training(spark, data_dir)
+    card, coefficients = scorecard.fit_scorecard(tr, woe.woe_table(tr, LABEL, [KEY]), LABEL)
+    card = cut_lineage(card)
+    scores = scorecard.log_odds(test_table(spark, data_dir), card, coefficients, KEY)
+    scores.write.mode("overwrite").parquet(f"{job_dir(spark, 'credit_scorecard')}/test_scores")
+    return card
