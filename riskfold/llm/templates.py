@@ -1,4 +1,4 @@
-"""Removal of lines whose template recurs across documents, in DataFrame functions only."""
+"""Removal of lines whose text or template recurs across documents, in DataFrame functions only."""
 
 from __future__ import annotations
 
@@ -13,68 +13,99 @@ MIN_DOCUMENTS = 4
 MIN_TOKENS = 6
 #: Leading words that must agree.
 DEPTH = 3
-#: Parts of the other words, of which one may vary as a whole.
-PARTS = 3
-#: Lines between a line and the one that tells its surroundings.
-REACH = 3
 #: A word with a digit, as in dates, amounts and identifiers.
 VARIABLE = r"[^\s]*[0-9][^\s]*"
+#: Words of the passages by which copied documents are recognised.
+PASSAGE = 4
+#: Passages that are compared for each document.
+SKETCH = 64
+#: Share of passages that a document must have to itself, or else it is a copy.
+OWN_SHARE = 0.25
+#: Leaves that fit into every task's memory; more are joined by a shuffle.
+BROADCAST_LEAVES = 1_000_000
 
 
-def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Cut lines out of each text that follow a template of many documents.
+def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Cut lines out of each text that recur in many documents, as they are or with some words changed.
 
     All rows and columns stay; only texts change, and a text may end up empty.
-    Null texts stay null, lines under MIN_TOKENS words always stay, and rows
-    that repeat an id count as one document.
+    Null texts and blank lines stay.  Copies and near copies of a document
+    count as one document.
     """
-    filed = cut_lineage(_filed(docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n", -1).alias("lines"))))
-    recurring = recurring_templates(filed, min_documents)
-    dropped = (filed.join(recurring, "template", "left_semi").groupBy("id").agg(F.collect_set("line").alias("_dropped")))
-    kept = F.array_join(F.filter(F.split(text_col, "\n", -1), lambda line: ~F.array_contains("_dropped", F.xxhash64(line))), "\n")
-    marked = docs.join(dropped, docs[id_col].eqNullSafe(dropped["id"]), "left")
+    texts = docs.select(F.xxhash64(text_col).alias("document"), F.col(text_col).alias("text"))
+    lines = cut_lineage(_lines(texts).select("document", "line", "leaf").distinct())
+    counted = cut_lineage(lines.join(own_documents(texts), "document", "left_semi"))
+    recurring = cut_lineage(_recurring_lines(counted, min_documents)
+                            .union(_recurring_templates(_lines(texts), counted, min_documents)).distinct())
+    dropped = lines.join(recurring, "line", "left_semi").groupBy("document").agg(F.collect_set("line").alias("_dropped"))
+    kept = F.array_join(F.filter(F.split(text_col, "\n", -1), lambda line: ~F.array_contains("_dropped", _key(line))), "\n")
+    marked = docs.withColumn("_document", F.xxhash64(text_col)).join(dropped, F.col("_document") == dropped["document"], "left")
     text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(kept)
     return marked.withColumn(text_col, text).select(*docs.columns)
 
 
-def _filed(texts: DataFrame) -> DataFrame:
-    """Each line under the leaves of the template tree that it belongs to.
+def own_documents(texts: DataFrame) -> DataFrame:
+    """Documents with enough text of their own, one of each group of near copies among them.
 
-    A leaf is given by the number of words, the leading ones, and the rest with
-    one of its parts left open; lines that differ in one field meet in a leaf.
-    The context is the line next before and the one REACH places before, so
-    that lines of a shared block see what surrounds the block; where there is
-    none before, one after is taken.  Blank lines don't count.
+    Each passage belongs to one of the documents that hold it.  A near copy
+    has few passages that no other document has; a document that only shares a
+    notice with others keeps the rest.  The passages with the smallest hashes
+    stand for all, so copies are compared by the same ones.
     """
-    def beside(i: Column, places: int) -> Column:
-        return F.get("lines", F.when(i >= places, i - places).otherwise(i + places))
-
-    around = F.transform("lines", lambda line, i: F.struct(
-        F.trim(line).alias("trimmed"), F.xxhash64(line).alias("line"),
-        F.xxhash64(beside(i, 1), beside(i, REACH)).alias("context")))
-    written = texts.select("id", F.filter("lines", lambda line: F.trim(line) != "").alias("lines"))
-    lines = written.select("id", F.explode(around).alias("at")).select("id", "at.*")
-    masked = F.when(F.col("trimmed").rlike("[0-9]"), F.regexp_replace("trimmed", VARIABLE, "<*>")).otherwise(F.col("trimmed"))
-    words = lines.select("id", "line", "context", F.split(masked, " ").alias("words"))
-    tail = F.size("words") - DEPTH
-    cuts = [(tail * part / PARTS).cast("int") for part in range(PARTS + 1)]
-    parts = [F.xxhash64(F.slice("words", DEPTH + 1 + a, b - a)).alias(f"part{n}") for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-    head = F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("head")
-    leaves = [F.xxhash64("head", F.lit(n), *(f"part{m}" for m in range(PARTS) if m != n)) for n in range(PARTS)]
-    return (words.where(F.size("words") >= MIN_TOKENS).select("id", "line", "context", head, *parts)
-            .select("id", "line", "context", F.explode(F.array(*leaves)).alias("template")))
-
-
-def recurring_templates(filed: DataFrame, min_documents: int) -> DataFrame:
-    """Templates that recur in documents which are otherwise different.
-
-    Lines of copied documents recur as well, but in the same surroundings each
-    time.  A template counts if it has different contexts in at least
-    ``min_documents`` documents, and no one context makes up over half of its
-    lines.
+    words = F.transform(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
+    passages = F.transform("words", lambda word, i: F.xxhash64(word, *(F.get("words", i + n) for n in range(1, PASSAGE))))
+    sketches = cut_lineage(texts.where("text is not null").select("document", words.alias("words"))
+                           .select("document", F.slice(F.sort_array(F.array_distinct(passages)), 1, SKETCH).alias("sketch")))
+    owned = (sketches.select("document", F.explode("sketch").alias("passage"))
+             .groupBy("passage").agg(F.min("document").alias("document")).groupBy("document").agg(F.count("*").alias("owned")))
+    sizes = sketches.groupBy("document").agg(F.max(F.size("sketch")).alias("passages"))
+    return owned.join(sizes, "document").where(F.col("owned") >= OWN_SHARE * F.col("passages")).select("document")
+
+
+def _key(line: Column) -> Column:
+    return F.xxhash64(F.trim(line))
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each line that isn't blank; longer ones have a leaf, given by the number of words and the leading ones."""
+    lines = (texts.select("document", F.explode(F.split("text", "\n", -1)).alias("written"))
+             .select("document", _key(F.col("written")).alias("line"), F.trim("written").alias("trimmed")).where("trimmed != ''"))
+    size = F.size(F.split("trimmed", " "))
+    head = F.regexp_replace(F.substring_index("trimmed", " ", DEPTH), VARIABLE, "<*>")
+    return lines.withColumn("leaf", F.when(size >= MIN_TOKENS, F.xxhash64(size, head)))
+
+
+def _recurring_lines(counted: DataFrame, min_documents: int) -> DataFrame:
+    """Lines that recur as they are."""
+    return (counted.where("leaf is not null").groupBy("line").agg(F.count("*").alias("n"))
+            .where(F.col("n") >= min_documents).select("line"))
+
+
+def _recurring_templates(lines: DataFrame, counted: DataFrame, min_documents: int) -> DataFrame:
+    """Lines of templates that recur.
+
+    Within a leaf, a word at a place is as common as the lines that have it
+    there.  The words of a template are more common than those that fill its
+    open places, so each line is filed under its words above every level of
+    commonness.  Words with digits are always open.  At least half of the words
+    after the leading ones must be fixed, so rows of figures have no template.
     """
-    contexts = filed.groupBy("template", "context").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    documents = contexts.groupBy("template", "first").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-    totals = documents.groupBy("template").agg(F.count("*").alias("documents"), F.max("most").alias("most"), F.sum("n").alias("n"))
-    return totals.where((F.col("documents") >= min_documents) & (2 * F.col("most") <= F.col("n"))).select("template")
+    leaves = counted.where("leaf is not null").groupBy("leaf").agg(F.count_distinct("document").alias("n"))
+    leaves = cut_lineage(leaves.where(F.col("n") >= min_documents).select("leaf"))
+    leaves = F.broadcast(leaves) if leaves.count() <= BROADCAST_LEAVES else leaves
+    shapes = lines.select("leaf", "line", "trimmed").join(leaves, "leaf", "left_semi").distinct()
+    words = F.split("trimmed", " ")
+    placed = cut_lineage(
+        shapes.select("leaf", "line", (F.size(words) - DEPTH).alias("places"), F.posexplode(words).alias("place", "word"))
+        .where((F.col("place") >= DEPTH) & ~F.col("word").rlike("[0-9]"))
+        .select("line", "leaf", "places", F.xxhash64("leaf", "place", "word").alias("word")))
+    common = placed.groupBy("word").agg(F.count("*").alias("common")).where("common > 1")
+    known = placed.join(common, "word").groupBy("line", "leaf", "places").agg(
+        F.array_sort(F.collect_list(F.struct("word", "common"))).alias("words"))
+    fixed = F.transform(F.array_distinct("words.common"), lambda level: F.transform(
+        F.filter("words", lambda word: word["common"] >= level), lambda word: word["word"]))
+    filed = cut_lineage(known.select("line", "leaf", "places", F.explode(fixed).alias("fixed"))
+                        .where(2 * F.size("fixed") >= F.col("places")).select("line", F.xxhash64("leaf", "fixed").alias("template")))
+    recurring = (filed.join(counted.select("line", "document"), "line").groupBy("template")
+                 .agg(F.count_distinct("document").alias("n")).where(F.col("n") >= min_documents).select("template"))
+    return filed.join(recurring, "template", "left_semi").select("line")

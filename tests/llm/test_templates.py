@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from riskfold.llm import templates
 
 
@@ -36,3 +38,25 @@ def test_shared_block_between_blank_lines(spark):
     for row in kept.collect():
         assert [line for line in row["text"].split("\n") if line] == [
             f"{words[row['doc_id']]} {line.format(words[row['doc_id']])}" for line in before + after]
+
+
+def texts_after(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in templates.drop_recurring_lines(rows).orderBy("doc_id").collect()]
+
+
+def prose(seed, lines):
+    """Invented lines of ten words that no other seed has."""
+    pick = random.Random(seed)
+    return ["".join(pick.choices("abcdefgh", k=5)) + " " + " ".join("".join(pick.choices("aeioulmnrst", k=4)) for _ in range(9))
+            for _ in range(lines)]
+
+
+def test_long_shared_block_goes_and_near_copies_stay(spark):
+    # an invented notice of eight lines, at the top, in the middle and at the end
+    notice = prose("notice", 8)
+    own = [prose(i, 5) for i in range(30)]
+    texts = ["\n".join([*lines[:i % 3 * 2], *notice, *lines[i % 3 * 2:]]) for i, lines in enumerate(own)]
+    copied = prose("copied", 12)
+    copies = ["\n".join([*copied[:i % 12], copied[i % 12] + f" edit{i}", *copied[i % 12 + 1:]]) for i in range(60)]
+    assert texts_after(spark, texts + copies) == ["\n".join(lines) for lines in own] + copies
