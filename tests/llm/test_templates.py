@@ -60,3 +60,10 @@ def test_long_shared_block_goes_and_near_copies_stay(spark):
     copied = prose("copied", 12)
     copies = ["\n".join([*copied[:i % 12], copied[i % 12] + f" edit{i}", *copied[i % 12 + 1:]]) for i in range(60)]
     assert texts_after(spark, texts + copies) == ["\n".join(lines) for lines in own] + copies
+
+
+def test_copies_do_not_protect_a_line(spark):
+    # an invented notice in 20 documents and in 60 copies of another one
+    notice = "all of this may be read by anyone who asks"
+    own = [*("\n".join(prose(i, 3)) for i in range(20)), *["\n".join(prose("copied", 3))] * 60]
+    assert texts_after(spark, [f"{text}\n{notice}" for text in own]) == own
