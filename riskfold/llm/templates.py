@@ -9,8 +9,10 @@ from riskfold.session import cut_lineage
 
 #: Documents in which a template must recur.
 MIN_DOCUMENTS = 4
-#: Words of the shortest line that is judged; shorter ones recur by chance.
+#: Lines of fewer words recur by chance: they are compared as a whole, and in more documents.
 MIN_TOKENS = 6
+#: How many times as many documents a short line needs.
+SHORT_FACTOR = 2
 #: Leading words that must agree.
 DEPTH = 3
 #: A word with a digit, as in dates, amounts and identifiers.
@@ -77,8 +79,8 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _recurring_lines(counted: DataFrame, min_documents: int) -> DataFrame:
     """Lines that recur as they are."""
-    return (counted.where("leaf is not null").groupBy("line").agg(F.count("*").alias("n"))
-            .where(F.col("n") >= min_documents).select("line"))
+    least = F.when(F.col("leaf").isNull(), SHORT_FACTOR * min_documents).otherwise(min_documents)
+    return counted.groupBy("line", "leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("line")
 
 
 def _recurring_templates(lines: DataFrame, counted: DataFrame, min_documents: int) -> DataFrame:

@@ -67,3 +67,10 @@ def test_copies_do_not_protect_a_line(spark):
     notice = "all of this may be read by anyone who asks"
     own = [*("\n".join(prose(i, 3)) for i in range(20)), *["\n".join(prose("copied", 3))] * 60]
     assert texts_after(spark, [f"{text}\n{notice}" for text in own]) == own
+
+
+def test_short_lines(spark):
+    # invented lines under six words: one in twelve documents, one in five
+    own = ["\n".join(prose(i, 3)) for i in range(12)]
+    texts = [f"{text}\nAll rights reserved." + "\nSee below." * (i < 5) for i, text in enumerate(own)]
+    assert texts_after(spark, texts) == [text + "\nSee below." * (i < 5) for i, text in enumerate(own)]
