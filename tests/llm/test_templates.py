@@ -74,3 +74,11 @@ def test_short_lines(spark):
     own = ["\n".join(prose(i, 3)) for i in range(12)]
     texts = [f"{text}\nAll rights reserved." + "\nSee below." * (i < 5) for i, text in enumerate(own)]
     assert texts_after(spark, texts) == [text + "\nSee below." * (i < 5) for i, text in enumerate(own)]
+
+
+def test_fields_in_several_places(spark):
+    # invented names and towns, each of them in several documents
+    own = ["\n".join(prose(i, 3)) for i in range(40)]
+    line = "this story was written by {} for the daily news of {} and may be shared"
+    texts = [f"{text}\n" + line.format("ann bob cy dee eve".split()[i % 5], "rome oslo bonn lima".split()[i // 5 % 4]) for i, text in enumerate(own)]
+    assert texts_after(spark, texts) == own
