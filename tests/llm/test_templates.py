@@ -82,3 +82,9 @@ def test_fields_in_several_places(spark):
     line = "this story was written by {} for the daily news of {} and may be shared"
     texts = [f"{text}\n" + line.format("ann bob cy dee eve".split()[i % 5], "rome oslo bonn lima".split()[i // 5 % 4]) for i, text in enumerate(own)]
     assert texts_after(spark, texts) == own
+
+
+def test_rows_of_figures_stay(spark):
+    # invented figures
+    texts = ["\n".join([*prose(i, 2), *(" ".join(str(i * 1000 + row * 10 + n) for n in range(7)) for row in range(5))]) for i in range(20)]
+    assert texts_after(spark, texts) == texts
