@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import contamination, packing, quality, queries, simhash, templates
-from riskfold.session import work_dir
+from riskfold.session import cut_lineage, work_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,10 +28,12 @@ def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates; rows with the same id stay together."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("component_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["component_id"]), "left_semi")
+    """One row of each group of near duplicates, the one with the smallest id; ids may repeat or be null."""
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows, shingle=3, distance=2, id_col="_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
