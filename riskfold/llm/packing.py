@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskfold.session import cut_lineage
+
 #: Bins that may be open at once; above the usual number that a group fills, so few close early.
 OPEN_BINS = 2048
 #: Pieces that are packed together, on average.
@@ -32,13 +34,15 @@ def pack_documents(docs: DataFrame, ranks_path: str, end_id: int, capacity: int
     ``ranks_path`` is a byte-level BPE rank file that every executor can open.
 
     Pieces are dealt out to groups of bounded size, and each group is packed
-    by itself, longest pieces first.
+    by itself, longest pieces first.  Only lengths meet in a group; the ids are
+    joined to them afterwards.
     """
     cut = F.pandas_udf(_cutter(ranks_path, end_id, capacity),
                        "array<struct<piece: long, start: long, length: long, ids_crc32: long, ids: binary>>")
-    groups = max(1, math.ceil(docs.count() / GROUP_PIECES))
     pieces = docs.select(F.col(id_col).alias("id"), F.inline(cut(F.coalesce(text_col, F.lit("")))))
-    pieces = pieces if keep_ids else pieces.drop("ids")
+    pieces = cut_lineage(pieces.withColumn("row", F.monotonically_increasing_id()) if keep_ids else pieces.drop("ids"))
+    groups = max(1, math.ceil(pieces.count() / GROUP_PIECES))
+    lengths = pieces.drop("ids")
     deal = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)).alias("group")
 
     def packed(group: pd.DataFrame) -> pd.DataFrame:
@@ -46,9 +50,11 @@ def pack_documents(docs: DataFrame, ranks_path: str, end_id: int, capacity: int
         number, offset = best_fit(group["length"].tolist(), capacity, OPEN_BINS)
         return group.assign(sequence_id=group["group"] * 2**32 + number, offset=offset).drop(columns="group")
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return (pieces.select("*", deal).groupBy("group")
-            .applyInPandas(packed, f"{schema}, sequence_id long, offset long").withColumnRenamed("id", id_col))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lengths.schema)
+    placed = lengths.select("*", deal).groupBy("group").applyInPandas(packed, f"{schema}, sequence_id long, offset long")
+    if keep_ids:
+        placed = pieces.join(placed.select("row", "sequence_id", "offset"), "row").drop("row")
+    return placed.withColumnRenamed("id", id_col)
 
 
 def best_fit(lengths: list[int], capacity: int, open_bins: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -56,3 +57,12 @@ def test_best_fit_against_scan():
             assert got == len(free)
             free.append(50)
         free[got] -= length
+
+
+def test_long_documents_are_dealt_to_many_groups(spark, monkeypatch):
+    # two invented texts of some 20,000 tokens each
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    docs = spark.createDataFrame([(1, "ab " * 20_000), (2, "cd " * 20_000)], "doc_id long, text string")
+    rows = packing.pack_documents(docs, RANKS, 2, capacity=64).collect()
+    groups = Counter(r["sequence_id"] >> 32 for r in rows)
+    assert len(rows) > 500 and max(groups.values()) <= 100
