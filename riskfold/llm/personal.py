@@ -43,6 +43,11 @@ DIGIT = "(?:" + "|".join(sorted(SPELLED, key=len, reverse=True)) + "|[0-9])"
 DIGIT_RUN = re.compile(rf"\b{DIGIT}(?:[\s,-]+{DIGIT}\b){{3,}}", re.IGNORECASE)
 LOWER_DIGIT_RUN = re.compile(DIGIT_RUN.pattern)
 ONE_DIGIT = re.compile(DIGIT, re.IGNORECASE)
+#: Spelled digits and written numbers in a row, and what any text holds that has a spelled digit beside another one.
+SPELLED_DIGIT = "(?:" + "|".join(sorted(SPELLED, key=len, reverse=True)) + ")"
+NUMBER = re.compile(rf"\b{SPELLED_DIGIT}\b|[0-9]+", re.IGNORECASE)
+NUMBERS = re.compile(rf"\b(?:[0-9]++[\s,-]++)?(?:[0-9][\s,-]+){{0,3}}{SPELLED_DIGIT}\b(?:[\s,-]+(?:{SPELLED_DIGIT}|[0-9]+)\b)*", re.IGNORECASE)
+LOWER_NEIGHBOURS = re.compile(rf"\b{SPELLED_DIGIT}\b[\s,.()+-]+(?:{SPELLED_DIGIT}\b|[0-9])|[0-9][\s,.()+-]+{SPELLED_DIGIT}\b")
 #: "at" and "dot" in brackets, and between spaces where the rest reads like an address.
 BRACKET_AT = re.compile(r"\s*[\[({<]\s*(?:at|arroba|arobase|@)\s*[\])}>]\s*", re.IGNORECASE)
 BRACKET_DOT = re.compile(r"\s*[\[({<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}>]\s*", re.IGNORECASE)
@@ -122,18 +127,34 @@ def undisguised(text: str) -> Mapped:
     """The text with lookalike letters, spelled digits and at/dot disguises undone."""
     low = text.lower()
     foreign = not text.isascii() and FOREIGN.search(text)
-    if not (foreign or any(sign in low for sign in SIGNS) or LOWER_DIGIT_RUN.search(low)):
+    if not (foreign or any(sign in low for sign in SIGNS) or LOWER_DIGIT_RUN.search(low) or LOWER_NEIGHBOURS.search(low)):
         return Mapped(text, [], [])
     mapped = Mapped(text.translate(LOOKALIKES), list(range(len(text))), list(range(1, len(text) + 1)))
     mapped = rewrite(mapped, HIDDEN, lambda m: [])
     mapped = rewrite(mapped, DIGIT_RUN, lambda m: [
         (SPELLED.get(d[0].lower(), d[0]), *d.span()) for d in ONE_DIGIT.finditer(m.string, *m.span())])
+    mapped = rewrite(mapped, NUMBERS, written_numbers)
     mapped = rewrite(mapped, BRACKET_AT, lambda m: [("@", *m.span())])
     mapped = rewrite(mapped, BRACKET_DOT, lambda m: [(".", *m.span())])
     mapped = rewrite(mapped, PLAIN_AT, lambda m: [("@", *m.span())])
     return rewrite(mapped, PLAIN_DOT, lambda m: [(".", *m.span())])
 
 
+def written_numbers(match: re.Match) -> list[tuple[str, int, int]]:
+    """Single digits in a row as one number, apart from the longer numbers beside them."""
+    new, last = [], None
+    for number in NUMBER.finditer(match.string, *match.span()):
+        single = number[0].lower() in SPELLED or len(number[0]) == 1
+        if last and not (single and last[0]):
+            new.append((" ", last[1], number.start()))
+        if number[0].lower() in SPELLED:
+            new.append((SPELLED[number[0].lower()], *number.span()))
+        else:
+            new += [(digit, at, at + 1) for at, digit in enumerate(number[0], number.start())]
+        last = single, number.end()
+    return new
+
+
 def rewrite(mapped: Mapped, pattern: re.Pattern, replace: Callable[[re.Match], list[tuple[str, int, int]]]) -> Mapped:
     """Replace each match by characters that each stand for a range of the old text."""
     text, start, end, at = [], [], [], 0

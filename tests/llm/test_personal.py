@@ -28,6 +28,11 @@ def test_plain_spans_like_patterns(text):
     ("wr\u0456te to c\u0430rl@ex\u0430mple.com!", "email", "c\u0430rl@ex\u0430mple.com"),
     ("call plus four nine one seven six one two three four five", "phone", "plus four nine one seven six one two three four five"),
     ("host 192 dot 168 dot 0 dot 1", "ip", "192 dot 168 dot 0 dot 1"),
+    ("host one nine two dot one six eight dot zero dot one", "ip", "one nine two dot one six eight dot zero dot one"),
+    ("call +49 one seven six 1234567", "phone", "+49 one seven six 1234567"),
+    ("call +1 555 one two three 4567", "phone", "+1 555 one two three 4567"),
+    ("call +49 (one seven six) 1234567", "phone", "+49 (one seven six) 1234567"),
+    ("host one 192 dot 168 dot 0 dot 1", "ip", "192 dot 168 dot 0 dot 1"),
     ("é +1 (487) 555-7209.", "phone", "+1 (487) 555-7209"),
     ("card 4111 1111 1111 1111 ok", "card", "4111 1111 1111 1111"),
 ])
