@@ -82,6 +82,9 @@ def test_fields_in_several_places(spark):
     line = "this story was written by {} for the daily news of {} and may be shared"
     texts = [f"{text}\n" + line.format("ann bob cy dee eve".split()[i % 5], "rome oslo bonn lima".split()[i // 5 % 4]) for i, text in enumerate(own)]
     assert texts_after(spark, texts) == own
+    # names and towns that occur once
+    texts = [f"{text}\n" + line.format(text.split()[0], text.split()[10]) for text in own]
+    assert texts_after(spark, texts) == own
 
 
 def test_rows_of_figures_stay(spark):
