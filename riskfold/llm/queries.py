@@ -6,13 +6,15 @@ from that folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import (contamination, language_model, packing, personal, quality, search, shards, simhash,
-                          templates, urls)
+from riskfold.llm import (contamination, language_model, middle, mixture, packing, personal, quality, search, shards,
+                          simhash, templates, urls, vector_codes)
+from riskfold.session import cut_lineage
 
 #: URL rules: verdict, host with its subdomains, path prefix.
 URL_RULES = [
@@ -33,12 +35,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors closest in inner product to every fiftieth one, on a 1/256 grid."""
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    grid = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
-    vectors = table(spark, data_dir, "embeddings").where(usable).select("vec_id", grid.alias("vector"))
+    vectors = _on_grid(table(spark, data_dir, "embeddings"), 256).select("vec_id", "vector")
     return search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def _on_grid(embeddings: DataFrame, scale: int) -> DataFrame:
+    """Rows with a finite embedding, as a ``vector`` of whole numbers."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return embeddings.where(finite).withColumn("vector", F.transform("embedding", lambda x: F.floor(scale * x.cast("double"))))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen contiguous shards of nearly equal size, one byte added per document."""
     sized = table(spark, data_dir, "documents").select(
@@ -112,6 +118,33 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", _fold(3).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight codes of sixteen entries each, with its error and that of its label."""
+    vectors = _on_grid(table(spark, data_dir, "embeddings"), 4096).select("vec_id", "label", "vector")
+    coded, books = vector_codes.compress(vectors, parts=8, entries=16, rounds=6)
+    coded = cut_lineage(coded)
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    return coded.alias("c").join(by_label.alias("l"), F.col("c.label").eqNullSafe(F.col("l.label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def middle_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of all documents in fill-in-the-middle form, with digests of the output and of the text rebuilt from it."""
+    docs = middle.fill_in_middle(table(spark, data_dir, "documents").select("doc_id", "text"))
+    back = middle.restored(F.col("output"), F.col("form"))
+    return docs.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(back, 256).alias("restored_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources with weights 1, 2 and 3 by turns."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    mixed = mixture.mix_sources(table(spark, data_dir, "documents").select("doc_id", "source", words.alias("size")))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source")
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
     return quality.learn_quality(docs, labels.where(~_fold(3)))
 
