@@ -16,7 +16,7 @@ from riskfold.operators.ranking import row_positions
 from riskfold.session import cut_lineage
 
 #: Rows that are sampled together, on average.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 #: Sources whose figures fit into every task's memory; more are joined by a shuffle.
 BROADCAST_SOURCES = 100_000
 #: Units of a block that are decided first.

@@ -31,14 +31,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Fit the classifier on a sample of labelled documents.
 
     The sample is drawn by a hash of the id and holds up to SAMPLE_ROWS texts
-    of up to SAMPLE_BYTES each, so the driver can hold it.  Null labels, ids
-    and texts are left out.  Without any sample the model gives one half.
+    of up to SAMPLE_BYTES each, so the driver can hold it.  An id that repeats
+    counts once, with its first text and label in order.  Null labels, ids and
+    texts are left out.  Without any sample the model gives one half.
     """
     labelled = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     short = texts.where(F.octet_length("text") <= SAMPLE_BYTES)
-    drawn = short.select("id").join(labelled, "id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
-    rows = short.join(F.broadcast(drawn), "id").select("id", "text", "label").collect()
+    drawn = (labelled.groupBy("id").agg(F.min("label").alias("label")).join(short.select("id"), "id", "left_semi")
+             .orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS))
+    rows = short.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.min("text").alias("text")).collect()
     rows.sort(key=lambda row: (row["id"], row["text"]))
     return fit([row["text"] for row in rows], np.array([row["label"] for row in rows], float))
 

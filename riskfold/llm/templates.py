@@ -13,6 +13,10 @@ MIN_DOCUMENTS = 4
 MIN_TOKENS = 6
 #: How many times as many documents a short line needs.
 SHORT_FACTOR = 2
+#: How many times as often as by chance a short line must recur.
+ABOVE_CHANCE = 50
+#: What stands between words.
+PUNCTUATION = " \t\r\n.,;:!?\"'()[]{}<>*-"
 #: Leading words that must agree.
 DEPTH = 3
 #: A word with a digit, as in dates, amounts and identifiers.
@@ -32,18 +36,22 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_documents:
 
     All rows and columns stay; only texts change, and a text may end up empty.
     Null texts and blank lines stay.  Copies and near copies of a document
-    count as one document.
+    count as one document.  A short line only goes if it recurs far more often
+    than its words make likely, so that "And." stays however large the corpus is.
+    Columns may have any names.
     """
     texts = docs.select(F.xxhash64(text_col).alias("document"), F.col(text_col).alias("text"))
-    lines = cut_lineage(_lines(texts).select("document", "line", "leaf").distinct())
+    lines = cut_lineage(_lines(texts).select("document", "line", "leaf", "short").distinct())
     counted = cut_lineage(lines.join(own_documents(texts), "document", "left_semi"))
-    recurring = cut_lineage(_recurring_lines(counted, min_documents)
+    recurring = cut_lineage(_recurring_lines(counted, min_documents).union(_recurring_short_lines(texts, counted, min_documents))
                             .union(_recurring_templates(_lines(texts), counted, min_documents)).distinct())
-    dropped = lines.join(recurring, "line", "left_semi").groupBy("document").agg(F.collect_set("line").alias("_dropped"))
-    kept = F.array_join(F.filter(F.split(text_col, "\n", -1), lambda line: ~F.array_contains("_dropped", _key(line))), "\n")
-    marked = docs.withColumn("_document", F.xxhash64(text_col)).join(dropped, F.col("_document") == dropped["document"], "left")
-    text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(kept)
-    return marked.withColumn(text_col, text).select(*docs.columns)
+    # stored, so that the join can split a text that a great many rows have
+    dropped = cut_lineage(lines.join(recurring, "line", "left_semi").groupBy("document").agg(F.collect_set("line").alias("dropped")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")).alias("r")
+    joined = rows.join(dropped.alias("d"), F.xxhash64("r.text") == F.col("d.document"), "left")
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line: ~F.array_contains("dropped", _key(line))), "\n")
+    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept)
+    return joined.select(*(text.alias(name) if name == text_col else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def own_documents(texts: DataFrame) -> DataFrame:
@@ -74,13 +82,37 @@ def _lines(texts: DataFrame) -> DataFrame:
              .select("document", _key(F.col("written")).alias("line"), F.trim("written").alias("trimmed")).where("trimmed != ''"))
     size = F.size(F.split("trimmed", " "))
     head = F.regexp_replace(F.substring_index("trimmed", " ", DEPTH), VARIABLE, "<*>")
-    return lines.withColumn("leaf", F.when(size >= MIN_TOKENS, F.xxhash64(size, head)))
+    return (lines.withColumn("leaf", F.when(size >= MIN_TOKENS, F.xxhash64(size, head)))
+            .withColumn("short", F.when(size < MIN_TOKENS, F.col("trimmed"))))
 
 
 def _recurring_lines(counted: DataFrame, min_documents: int) -> DataFrame:
-    """Lines that recur as they are."""
-    least = F.when(F.col("leaf").isNull(), SHORT_FACTOR * min_documents).otherwise(min_documents)
-    return counted.groupBy("line", "leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("line")
+    """Lines of MIN_TOKENS words or more that recur as they are."""
+    return counted.where("short is null").groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("line")
+
+
+def _recurring_short_lines(texts: DataFrame, counted: DataFrame, min_documents: int) -> DataFrame:
+    """Shorter lines that recur as they are, and not by chance.
+
+    If lines were words drawn at random, a line would be expected as often as
+    there are lines of its length, times the share of each of its words in the
+    corpus.
+    """
+    short = counted.where("short is not null").groupBy("line", "short").agg(F.count("*").alias("n"))
+    short = cut_lineage(short.withColumn("length", F.size(F.split("short", " "))))
+    alike = short.groupBy("length").agg(F.sum("n").alias("alike"))
+    often = short.where(F.col("n") >= SHORT_FACTOR * min_documents)
+    written = cut_lineage(_words(texts.select("text"), "text").groupBy("word").agg(F.count("*").alias("written")))
+    total = written.agg(F.sum("written")).first()[0] or 1
+    chance = (_words(often, "short").join(written, "word").groupBy("line", "n", "length")
+              .agg(F.exp(F.sum(F.log(F.col("written") / total))).alias("chance")))
+    return chance.join(F.broadcast(alike), "length").where(F.col("n") > ABOVE_CHANCE * F.col("alike") * F.col("chance")).select("line")
+
+
+def _words(rows: DataFrame, text_col: str) -> DataFrame:
+    """A row for each ``word`` of a text, without case and punctuation."""
+    plain = F.translate(F.lower(text_col), PUNCTUATION, " " * len(PUNCTUATION))
+    return rows.withColumn("word", F.explode(F.split(plain, " "))).where("word != ''").drop(text_col)
 
 
 def _recurring_templates(lines: DataFrame, counted: DataFrame, min_documents: int) -> DataFrame:

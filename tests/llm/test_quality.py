@@ -45,3 +45,13 @@ def test_odd_texts(spark):
     model = quality.learn_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
     scores = [r["score"] for r in quality.quality_score(docs, model).orderBy("doc_id").collect()]
     assert scores[0] == scores[1] and all(0 <= s <= 1 for s in scores)
+
+
+def test_copies_are_sampled_once(spark, monkeypatch):
+    # invented texts; one of them comes a great many times, and so does its label
+    docs = spark.createDataFrame([*((i, f"text {i}") for i in range(30)), *[(7, "text 7")] * 3000], "doc_id long, text string")
+    labels = spark.createDataFrame([*((i, i % 2) for i in range(30)), *[(7, 1)] * 3000], "doc_id long, quality int")
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda texts, labels: seen.extend(zip(texts, labels)))
+    quality.learn_quality(docs, labels)
+    assert sorted(seen) == sorted((f"text {i}", i % 2) for i in range(30))

@@ -91,3 +91,20 @@ def test_rows_of_figures_stay(spark):
     # invented figures
     texts = ["\n".join([*prose(i, 2), *(" ".join(str(i * 1000 + row * 10 + n) for n in range(7)) for row in range(5))]) for i in range(20)]
     assert texts_after(spark, texts) == texts
+
+
+def test_short_lines_of_common_words_stay_at_any_size(spark):
+    # invented prose in which a third of the words are "and"
+    for size in (60, 400):
+        own = ["\n".join(" and ".join(line.split()[:5]) for line in prose(i, 3)) for i in range(size)]
+        texts = [f"{text}\n{'And.' if i % 2 else 'Then and now.'}\nReleased under the MIT License." for i, text in enumerate(own)]
+        assert texts_after(spark, texts) == [f"{text}\nAnd." if i % 2 else text for i, text in enumerate(own)]
+
+
+def test_any_column_names(spark):
+    # invented rows whose columns are called like the ones used inside
+    rows = [("\n".join(prose(i, 3)) + "\nall of this may be read by anyone who asks", i, "kept", None) for i in range(9)]
+    frame = spark.createDataFrame(rows, "text string, document int, dropped string, row string")
+    got = templates.drop_recurring_lines(frame)
+    assert got.columns == frame.columns
+    assert sorted(map(tuple, got.collect())) == sorted(("\n".join(prose(i, 3)), i, "kept", None) for i in range(9))
