@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -31,8 +32,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_
     of the items found) and spans (shared passages as character offsets of the
     text, ends exclusive).  A passage is ``window`` consecutive words of an
     item, or all words of a shorter one; case and punctuation don't count.
-    Null texts have no words, items without an id or a word are passed over,
-    and an input column ``found`` is replaced.
+    Null and empty texts have no words, items without an id or a word are
+    passed over, repeated rows are each searched, long texts are searched
+    whole, and an input column ``found`` is replaced.
 
     The benchmark is measured first.  Each automaton takes a bounded part of
     it; where there are more parts, documents pass through one after another.
@@ -54,32 +56,45 @@ def normal_words(text: str) -> list[bytes]:
     return text.encode().translate(NORMAL).split()
 
 
-def build_automaton(items: list[tuple[int, str]], window: int) -> ahocorasick.Automaton:
-    """Each window of the items' words, in spaces, with its word count and its items."""
-    windows: dict[str, tuple[int, set[int]]] = {}
-    for item, text in items:
-        words = normal_words(text)
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            own = words[i:i + window]
-            windows.setdefault(b" ".join([b"", *own, b""]).decode("latin-1"), (len(own), set()))[1].add(item)
-    automaton = ahocorasick.Automaton()
-    for key, value in windows.items():
-        automaton.add_word(key, value)
-    if windows:
-        automaton.make_automaton()
-    return automaton
+class Passages:
+    """An automaton over words, in which each known word is one character."""
+
+    def __init__(self, items: list[tuple[int, str]], window: int):
+        self.letter: dict[bytes, str] = {}
+        windows: dict[str, tuple[int, set[int]]] = {}
+        for item, text in items:
+            words = "".join(self.letter.setdefault(word, letter(len(self.letter))) for word in normal_words(text))
+            for i in range(max(1, len(words) - window + 1) if words else 0):
+                own = words[i:i + window]
+                windows.setdefault(own, (len(own), set()))[1].add(item)
+        self.automaton = ahocorasick.Automaton()
+        for key, value in windows.items():
+            self.automaton.add_word(key, value)
+        if windows:
+            self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> list[tuple[int, tuple[int, set[int]]]]:
+        """(last word, (number of words, items)) of each window that occurs."""
+        if not words or not len(self.automaton):
+            return []
+        return list(self.automaton.iter("".join(map(self.letter.get, words, repeat("\0")))))
+
+
+def letter(number: int) -> str:
+    """A character of its own for each number; zero and surrogates stay free."""
+    return chr(number + 1 if number < 0xD7FF else number + 0x801)
 
 
 def _scanner(items: list[tuple[int, str]], window: int):
     def scan(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        automaton = build_automaton(items, window)
+        passages = Passages(items, window)
         for columns in batches:
-            yield pd.DataFrame([scan_text(automaton, *row) for row in zip(*columns)],
+            yield pd.DataFrame([scan_text(passages, *row) for row in zip(*columns)],
                                columns=["n_words", "n_hit", "items", "spans"])
     return scan
 
 
-def scan_text(automaton: ahocorasick.Automaton, text: str | None, starts=(), ends=(), known=()
+def scan_text(passages: Passages, text: str | None, starts=(), ends=(), known=()
               ) -> tuple[int, int, list[int], list[tuple[int, int]]]:
     """Word count, words in windows, items found and their character spans.
 
@@ -87,13 +102,11 @@ def scan_text(automaton: ahocorasick.Automaton, text: str | None, starts=(), end
     automaton found in the text; the result covers both.
     """
     words = normal_words(text or "")
-    line = b" ".join([b"", *words, b""])
-    matches = list(automaton.iter(line.decode("latin-1"))) if words and len(automaton) else []
+    matches = passages.find(words)
     if not matches and not len(starts):
         return len(words), 0, [], []
     places = np.array([m.span() for m in WORD.finditer(text)])
-    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-    after = np.searchsorted(spaces, np.array([end for end, _ in matches], np.int64))
+    after = np.array([last + 1 for last, _ in matches], np.int64)
     first = after - np.array([length for _, (length, _) in matches], np.int64)
     edges = np.zeros(len(words) + 1, np.int64)
     np.add.at(edges, np.concatenate([first, np.searchsorted(places[:, 0], starts)]).astype(int), 1)

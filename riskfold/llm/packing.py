@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -23,13 +23,16 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, end_id: int, capacity: int = 1024,
-                   keep_ids: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   keep_ids: bool = True, id_col: str = "doc_id", text_col: str = "text",
+                   special: Mapping[str, int] | None = None) -> DataFrame:
     """Tokenise each document, end it with ``end_id`` and pack it into sequences.
 
     Returns one row per piece: (id_col, piece, start, length, ids_crc32, ids,
     sequence_id, offset).  ``ids`` are the tokens as little-endian 32-bit
-    numbers; without ``keep_ids`` that column is left out and never shuffled.  Documents over ``capacity`` tokens are cut so that
-    all pieces but the first are full.  A null text counts as empty and a
+    numbers; without ``keep_ids`` that column is left out and never shuffled.
+    Documents over ``capacity`` tokens are cut so that all pieces but the first
+    are full.  Strings in ``special`` get their own ids, and without it all
+    text is ordinary.  A null text counts as empty and a
     repeated row is packed each time; an empty table gives no rows.
     ``ranks_path`` is a byte-level BPE rank file that every executor can open.
 
@@ -37,7 +40,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, end_id: int, capacity: int
     by itself, longest pieces first.  Only lengths meet in a group; the ids are
     joined to them afterwards.
     """
-    cut = F.pandas_udf(_cutter(ranks_path, end_id, capacity),
+    cut = F.pandas_udf(_cutter(ranks_path, end_id, capacity, dict(special or {})),
                        "array<struct<piece: long, start: long, length: long, ids_crc32: long, ids: binary>>")
     pieces = docs.select(F.col(id_col).alias("id"), F.inline(cut(F.coalesce(text_col, F.lit("")))))
     pieces = cut_lineage(pieces.withColumn("row", F.monotonically_increasing_id()) if keep_ids else pieces.drop("ids"))
@@ -88,20 +91,26 @@ def best_fit(lengths: list[int], capacity: int, open_bins: int) -> tuple[np.ndar
     return number, offset
 
 
-def encoder(ranks_path: str):
-    """The byte-level BPE encoder of a rank file; strings of special tokens are ordinary text."""
+def encoder(ranks_path: str, special: dict[str, int]):
+    """The byte-level BPE encoder of a rank file."""
     import tiktoken
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def _cutter(ranks_path: str, end_id: int, capacity: int):
+def _cutter(ranks_path: str, end_id: int, capacity: int, special: dict[str, int]):
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoder(ranks_path).encode_ordinary
+        encoding = encoder(ranks_path, special)
+
+        def ids(text: str) -> list[int]:
+            if any(token in text for token in special):
+                return encoding.encode(text, allowed_special="all")
+            return encoding.encode_ordinary(text)
+
         for texts in batches:
-            yield texts.map(lambda text: _pieces(np.array([*encode(text), end_id], "<u4"), capacity))
+            yield texts.map(lambda text: _pieces(np.array([*ids(text), end_id], "<u4"), capacity))
     return cut
 
 

@@ -27,6 +27,8 @@ URL_RULES = [
 SHARDS = 16
 END_OF_TEXT = 2
 SEQUENCE_TOKENS = 1024
+#: The special token of byte_bpe_50k.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,7 +69,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents in training sequences of 1024 tokens."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_documents(table(spark, data_dir, "documents"), ranks, END_OF_TEXT, SEQUENCE_TOKENS, keep_ids=False)
+    return packing.pack_documents(table(spark, data_dir, "documents"), ranks, END_OF_TEXT, SEQUENCE_TOKENS,
+                                  keep_ids=False, special=SPECIAL_TOKENS)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

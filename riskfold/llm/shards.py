@@ -22,22 +22,20 @@ def balanced_shards(docs: DataFrame, shards: int, size_col: str = "size",
     Each range partition adds up its own rows; only those totals, one row per
     partition, are summed in sequence.
     """
-    own = docs.drop("shard", "slot")
-    tie = F.xxhash64(*own.columns)
-    ranged = cut_lineage(own.withColumn("_tie", tie).repartitionByRange(order_col, "_tie")
-                         .withColumn("_range", F.spark_partition_id()))
-    in_range = Window.partitionBy("_range").orderBy(order_col, "_tie")
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy("_range").agg(F.sum(size_col).alias("_b"), F.count("*").alias("_n"))
-               .select("_range", F.coalesce(F.sum("_b").over(before), F.lit(0)).alias("_bytes_before"),
-                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
-                       F.sum("_b").over(Window.partitionBy()).alias("_total")))
-    end = F.sum(size_col).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-    placed = (ranged.withColumn("_end", end).withColumn("_row", F.row_number().over(in_range) - 1)
-              .join(F.broadcast(offsets), "_range")
-              .withColumn("_row", F.col("_row") + F.col("_rows_before"))
+    rows = docs.drop("shard", "slot")
+    keyed = rows.select(F.struct("*").alias("row"), F.col(order_col).alias("key"), F.xxhash64(*rows.columns).alias("tie"),
+                        F.col(size_col).alias("size"))
+    ranged = cut_lineage(keyed.repartitionByRange("key", "tie").withColumn("range", F.spark_partition_id()))
+    in_range = Window.partitionBy("range").orderBy("key", "tie")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+               .select("range", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
+                       F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"),
+                       F.sum("bytes").over(Window.partitionBy()).alias("total")))
+    end = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    placed = (ranged.withColumn("end", end).withColumn("place", F.row_number().over(in_range) - 1)
+              .join(F.broadcast(offsets), "range").withColumn("place", F.col("place") + F.col("rows_before"))
               # a row belongs where its middle byte lies
-              .withColumn("shard", F.expr(f"int((2 * (_bytes_before + _end) - {size_col}) * {shards} div (2 * _total))")))
-    starts = placed.groupBy("shard").agg(F.min("_row").alias("_first"))
-    return (placed.join(F.broadcast(starts), "shard").withColumn("slot", F.col("_row") - F.col("_first"))
-            .select(*own.columns, "shard", "slot"))
+              .withColumn("shard", F.expr(f"int((2 * (bytes_before + end) - size) * {shards} div (2 * total))")))
+    starts = placed.groupBy("shard").agg(F.min("place").alias("first"))
+    return placed.join(F.broadcast(starts), "shard").select("row.*", "shard", (F.col("place") - F.col("first")).alias("slot"))

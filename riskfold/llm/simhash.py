@@ -8,7 +8,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.llm.components import connected_components
@@ -17,6 +17,8 @@ from riskfold.session import cut_lineage
 SEED = 42
 UPPER = bytes(range(65, 91))
 LOWER = bytes.maketrans(UPPER, UPPER.lower())
+#: Fingerprints with the same half of which all are compared.
+CROWD = 16
 #: Shingles whose bits are counted at once.
 CHUNK = 65536
 
@@ -48,23 +50,47 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, id_col
 def links(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that join all different fingerprints within ``distance`` bits.
 
-    The Hamming ball of half the distance around each fingerprint is listed,
-    flipping bits segment by segment, and stored in one table.  Two
-    fingerprints within ``distance`` have an entry in common, halfway between
-    them; each one in a table entry is linked to the smallest there, and the
-    complete distance is verified.  Keys are whole fingerprints and not just
-    segments, so an entry holds no more than a ball, however many near copies
-    there are, and no pairs of near copies are listed.
+    A table has an entry for each half of each fingerprint.  Of two
+    fingerprints within ``distance``, one half differs by half of that at most,
+    so each one looks up the small Hamming ball around both of its halves, and
+    complete distances are verified.  Where a great many near copies share a
+    half, their pairs aren't listed: those fingerprints are linked by both
+    halves at once.
     """
     if distance % 2:
         raise ValueError("distance must be even")
-    flips = [sum(1 << bit for bit in bits) for n in range(distance // 2 + 1) for bits in combinations(range(64), n)]
-    masks = F.array(*(F.lit(int(np.uint64(mask).astype(np.int64))) for mask in flips))
+    halves = F.array(F.shiftrightunsigned("fingerprint", 32), F.col("fingerprint").bitwiseAND(F.lit(2 ** 32 - 1)))
+    table = fingerprints.select(F.col("fingerprint").alias("a"), F.posexplode(halves).alias("half", "value"))
+    crowded = cut_lineage(table.groupBy("half", "value").count().where(F.col("count") > CROWD).select("half", "value"))
+    crowd = table.join(crowded, ["half", "value"], "left_semi").select(F.col("a").alias("fingerprint")).distinct()
+    single = table.join(crowded, ["half", "value"], "left_anti").withColumnRenamed("a", "b")
+    ball = F.explode(_masks(32, distance // 2)).alias("mask")
+    looked_up = table.select("a", "half", "value", ball).withColumn("value", F.col("value").bitwiseXOR(F.col("mask"))).drop("mask")
+    near = looked_up.join(single, ["half", "value"]).where(_linked("a", "b", distance)).select("a", "b")
+    return near.union(crowd_links(cut_lineage(crowd), distance)).distinct()
+
+
+def crowd_links(fingerprints: DataFrame, distance: int) -> DataFrame:
+    """The same for near copies that crowd together.
+
+    Two fingerprints within ``distance`` have one halfway between them in
+    common.  Each one there is linked to the smallest, so the links grow with
+    the fingerprints and not with their pairs.
+    """
     smallest = F.min("a").over(Window.partitionBy("entry"))
-    return (fingerprints.select(F.col("fingerprint").alias("a"), F.explode(masks).alias("mask"))
+    return (fingerprints.select(F.col("fingerprint").alias("a"), F.explode(_masks(64, distance // 2)).alias("mask"))
             .select("a", F.col("a").bitwiseXOR(F.col("mask")).alias("entry")).withColumn("b", smallest)
-            .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
-            .select("a", "b").distinct())
+            .where(_linked("a", "b", distance)).select("a", "b"))
+
+
+def _linked(a: str, b: str, distance: int) -> Column:
+    return (F.col(a) != F.col(b)) & (F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance)
+
+
+def _masks(bits: int, flips: int) -> Column:
+    """All ways to flip up to ``flips`` of the lowest ``bits`` bits."""
+    masks = [sum(1 << bit for bit in chosen) for n in range(flips + 1) for chosen in combinations(range(bits), n)]
+    return F.array(*(F.lit(int(np.uint64(mask).astype(np.int64))).cast("long") for mask in masks))
 
 
 def _sign(shingle: int):

@@ -16,3 +16,13 @@ def test_balanced_contiguous_gapless(spark):
         slots = [r[1] for r in placed if r[0] == n]
         assert slots == list(range(len(slots)))
     assert shards.balanced_shards(frame.limit(0), 16).count() == 0
+
+
+def test_any_column_names(spark):
+    # columns called like the ones used inside
+    names = ["key", "tie", "range", "end", "place", "total", "first", "row", "bytes", "rows", "_total"]
+    frame = spark.createDataFrame([(i, 5, *([f"x{i}"] * len(names))) for i in range(40)],
+                                  ", ".join(["doc_id long", "size long", *(f"{name} string" for name in names)]))
+    placed = shards.balanced_shards(frame, 4)
+    assert placed.columns == [*frame.columns, "shard", "slot"]
+    assert sorted(map(tuple, placed.collect())) == [(i, 5, *([f"x{i}"] * len(names)), i // 10, i % 10) for i in range(40)]

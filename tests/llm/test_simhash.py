@@ -52,6 +52,16 @@ def test_links_reach_all_neighbours(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, want.values()))
 
 
+def test_crowded_near_copies_have_few_links(spark):
+    # one large group of near copies, all pairs of which would be millions, and single ones around it
+    pick, center = random.Random(3), random.Random(4).getrandbits(64)
+    points = {center ^ sum(1 << bit for bit in pick.sample(range(64), 2)) for _ in range(3000)} | {center}
+    links = simhash.links(spark.createDataFrame([(signed(p),) for p in points], "fingerprint long"), 2).collect()
+    assert len(links) < 70 * len(points)
+    labels = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links)).collect()}
+    assert set(labels) == set(map(signed, points)) and len(set(labels.values())) == 1
+
+
 def test_documents(spark):
     # made-up texts: copies, a null, an empty one and a very long one
     texts = ["One two\u00a0three four", "one TWO\u00a0three four", None, "", "  ", "x", "w " * 70_000, "one two three five six"] + ["same text again"] * 50
