@@ -16,7 +16,7 @@ SHORT_FACTOR = 2
 #: How many times as often as by chance a short line must recur.
 ABOVE_CHANCE = 50
 #: What stands between words.
-PUNCTUATION = " \t\r\n.,;:!?\"'()[]{}<>*-"
+PUNCTUATION = "\t\r\n.,;:!?\"'()[]{}<>*-"
 #: Leading words that must agree.
 DEPTH = 3
 #: A word with a digit, as in dates, amounts and identifiers.
@@ -102,7 +102,9 @@ def _recurring_short_lines(texts: DataFrame, counted: DataFrame, min_documents:
     short = cut_lineage(short.withColumn("length", F.size(F.split("short", " "))))
     alike = short.groupBy("length").agg(F.sum("n").alias("alike"))
     often = short.where(F.col("n") >= SHORT_FACTOR * min_documents)
-    written = cut_lineage(_words(texts.select("text"), "text").groupBy("word").agg(F.count("*").alias("written")))
+    # case and punctuation are taken off once for each different word
+    raw = texts.select(F.explode(F.split("text", " ")).alias("raw")).groupBy("raw").agg(F.count("*").alias("n"))
+    written = cut_lineage(_words(raw, "raw").groupBy("word").agg(F.sum("n").alias("written")))
     total = written.agg(F.sum("written")).first()[0] or 1
     chance = (_words(often, "short").join(written, "word").groupBy("line", "n", "length")
               .agg(F.exp(F.sum(F.log(F.col("written") / total))).alias("chance")))
