@@ -1,8 +1,7 @@
-"""Encoding: yes/no flags and one-hot indicators fitted on training rows.
+"""Encoding: yes/no flags, and the levels of text columns as a table.
 
-A vocabulary is bounded metadata learned in one distributed aggregation; the
-indicators are then a single projection (``col <=> level``), so train, test
-and any later batch are encoded alike and unseen levels give all zeros.
+The level table stays distributed; :mod:`riskfold.operators.sparse` turns it
+into indicators, so a column may have any number of levels.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.expressions import flag_map
 from riskfold.operators.ranking import row_positions
-from riskfold.operators.rollup import safe_column_names, unpivot_levels
+from riskfold.operators.rollup import unpivot_levels
 
 # Yes/no columns of the applicant tables and their (yes, no) spellings.
 FLAG_COLUMNS: dict[str, tuple[str, str]] = {
@@ -23,8 +22,6 @@ FLAG_COLUMNS: dict[str, tuple[str, str]] = {
     "EMERGENCYSTATE_MODE": ("Yes", "No"),
 }
 
-MAX_LEVELS = 2000
-
 
 def flag_columns(df: DataFrame, flags: Mapping[str, tuple[str, str]] = FLAG_COLUMNS) -> list[Column]:
     return [flag_map(c, yes, no).alias(c) for c, (yes, no) in flags.items() if c in df.columns]
@@ -47,32 +44,6 @@ def level_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return placed.select("COLUMN_NAME", "LEVEL", (F.col("_pos") + 1).cast("int").alias("LEVEL_RANK"))
 
 
-def collect_vocabulary(levels: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS
-                       ) -> dict[str, list[str]]:
-    """Bring a fitted vocabulary to the driver (bounded: at most ``max_levels`` per column)."""
-    wide = levels.where(F.col("LEVEL_RANK") == max_levels + 1).select("COLUMN_NAME").first()
-    if wide:
-        raise ValueError(f"{wide['COLUMN_NAME']} has more than {max_levels} levels; not a category")
-    vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for r in levels.orderBy("COLUMN_NAME", "LEVEL_RANK").collect():
-        vocab[r["COLUMN_NAME"]].append(r["LEVEL"])
-    return vocab
-
-
-def indicator_columns(vocab: Mapping[str, Sequence[str]], drop_first: bool,
-                      taken: set[str] | None = None) -> list[Column]:
-    """0/1 int column per level; NULL and unseen values give 0 everywhere."""
-    used = set(taken or set())
-    out = []
-    for c, levels in vocab.items():
-        keep = list(levels[1:] if drop_first else levels)
-        names = safe_column_names("", c, keep, used)
-        used.update(names)
-        out += [F.col(c).eqNullSafe(F.lit(lv)).cast("int").alias(n) for lv, n in zip(keep, names)]
-    return out
-
-
-def one_hot(df: DataFrame, vocab: Mapping[str, Sequence[str]], drop_first: bool = False) -> DataFrame:
-    """Replace each vocabulary column by its indicators; other columns unchanged."""
-    rest = [c for c in df.columns if c not in vocab]
-    return df.select(*rest, *indicator_columns(vocab, drop_first, set(rest)))
+def indicator_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(COLUMN_NAME, LEVEL) of the levels that get an indicator: all but each column's first."""
+    return level_table(df, cols).where("LEVEL_RANK > 1").select("COLUMN_NAME", "LEVEL")

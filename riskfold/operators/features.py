@@ -10,14 +10,15 @@ measures it small.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.expressions import (comparison_flag, percent_ratio, ratio_or_zero,
                                             zero_if_null)
-from riskfold.operators.rollup import (attach_features, level_vocabularies, numeric_columns,
-                                       rollup_block, string_columns)
+from riskfold.operators.rollup import attach_features, mean_aggs, numeric_columns, string_columns
+from riskfold.operators.sparse import share_rows
 from riskfold.sources.tables import HISTORY_PREFIX, KEY, LABEL
 
 APPLICATION_RATIOS = ["Credit_flag", "Percent_Days_employed", "Annuity_as_percent_income",
@@ -97,16 +98,22 @@ def history_means(child: DataFrame, table: str, key: str = KEY) -> DataFrame:
 SHARE_TABLES = ["bureau", "previous_application", "pos_cash_balance", "credit_card_balance"]
 
 
-def history_block(child: DataFrame, table: str, key: str = KEY,
-                  vocab: dict[str, list[str]] | None = None) -> DataFrame:
-    """Every rollup of one history table in one grouped aggregation."""
+def history_block(child: DataFrame, table: str, key: str = KEY) -> DataFrame:
+    """Means and totals of one history table in one grouped aggregation."""
     extra: list[Column] = []
-    shares = table in SHARE_TABLES
     if table == "bureau":
         extra = bureau_totals(child, key)
     elif table == "previous_application":
         extra = [F.count(F.lit(1)).alias("PREV_APP_COUNT")]
-    return rollup_block(child, key, HISTORY_IDS[table], HISTORY_PREFIX[table], extra, shares, vocab)
+    numbers = numeric_columns(child, [key, *HISTORY_IDS[table]])
+    return child.groupBy(key).agg(*mean_aggs(numbers, HISTORY_PREFIX[table]), *extra)
+
+
+def history_shares(children: Mapping[str, DataFrame], key: str = KEY) -> DataFrame:
+    """(key, VAR_NAME, X): the share of each applicant's history rows at every level of every text column."""
+    return reduce(DataFrame.unionByName, (
+        share_rows(children[table], key, string_columns(children[table], [key, *HISTORY_IDS[table]]), HISTORY_PREFIX[table])
+        for table in SHARE_TABLES))
 
 
 def stack_applications(train: DataFrame, test: DataFrame, label: str = LABEL) -> DataFrame:
@@ -119,17 +126,13 @@ def stack_applications(train: DataFrame, test: DataFrame, label: str = LABEL) ->
 
 def feature_table(applications: DataFrame, children: Mapping[str, DataFrame],
                   key: str = KEY) -> DataFrame:
-    """One wide row per applicant: applicant columns, ratios and every rollup.
+    """One row per applicant: applicant columns, ratios, and means and totals of every history table.
 
     ``applications`` is the stacked (or a single) applicant table; rollups are
     left-joined and absent history reads as 0.
     """
     out = application_features(applications)
-    share_inputs = {t: (children[t], string_columns(children[t], [key, *HISTORY_IDS[t]]))
-                    for t in SHARE_TABLES if t in children}
-    vocabs = level_vocabularies(share_inputs)  # one job for every table's levels
     for table in HISTORY_PREFIX:
         if table in children:
-            block = history_block(children[table], table, key, vocabs.get(table))
-            out = attach_features(out, block, key)
+            out = attach_features(out, history_block(children[table], table, key), key)
     return out

@@ -10,24 +10,17 @@ never stalls a single task.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold.functions.expressions import zero_if_null
-from riskfold.session import cut_lineage
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
 
-# Largest vocabulary a category column may have before wide share columns are
-# refused: every level becomes a column of the feature table.
-MAX_WIDE_LEVELS = 2000
-
 
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     skip = set(exclude)
@@ -46,12 +39,6 @@ def mean_aggs(cols: Sequence[str], prefix: str) -> list[Column]:
     return [F.avg(F.col(c)).alias(f"{prefix}{c}") for c in cols]
 
 
-def rollup_mean(child: DataFrame, key: str, exclude: Iterable[str] = (), prefix: str = "") -> DataFrame:
-    """Mean of every numeric column but the key and ``exclude``, one row per key."""
-    cols = numeric_columns(child, [key, *exclude])
-    return child.groupBy(key).agg(*mean_aggs(cols, prefix))
-
-
 def attach_features(parent: DataFrame, block: DataFrame, key: str, fill_zero: bool = True) -> DataFrame:
     """Left-join a one-row-per-key block; absent history reads as 0."""
     joined = parent.join(block, on=key, how="left")
@@ -84,83 +71,3 @@ def rollup_category_share(child: DataFrame, key: str, cols: Sequence[str]) -> Da
             .where(F.col("LEVEL").isNotNull())
             .select(F.col(key), F.col("COLUMN_NAME"), F.col("LEVEL"),
                     (F.col("_n") / F.col("_total")).cast("double").alias("SHARE")))
-
-
-def level_vocabulary(child: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Distinct non-NULL levels per column, sorted by code point."""
-    return level_vocabularies({"": (child, cols)})[""]
-
-
-def level_vocabularies(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, dict[str, list[str]]]:
-    """:func:`level_vocabulary` of several tables in one distributed job.
-
-    Levels are counted first, so the driver never receives more than
-    MAX_WIDE_LEVELS of a column; a column with more raises an error.
-    """
-    out: dict[str, dict[str, list[str]]] = {n: {c: [] for c in cols} for n, (_, cols) in tables.items()}
-    parts = [unpivot_levels(df.select(*cols).withColumn("_k", F.lit(0)), "_k", list(cols))
-             .where(F.col("LEVEL").isNotNull()).select(F.lit(name).alias("TABLE"), "COLUMN_NAME", "LEVEL")
-             for name, (df, cols) in tables.items() if cols]
-    if not parts:
-        return out
-    levels = cut_lineage(reduce(DataFrame.unionByName, parts).distinct())
-    wide = levels.groupBy("TABLE", "COLUMN_NAME").count().where(F.col("count") > MAX_WIDE_LEVELS).first()
-    if wide:
-        raise ValueError(f"column {wide['COLUMN_NAME']} has {wide['count']} levels, above {MAX_WIDE_LEVELS}")
-    for row in levels.collect():
-        out[row["TABLE"]][row["COLUMN_NAME"]].append(row["LEVEL"])
-    for vocab in out.values():
-        for vals in vocab.values():
-            vals.sort(key=_code_points)
-    return out
-
-
-def _code_points(s: str) -> list[int]:
-    return [ord(ch) for ch in s]
-
-
-def safe_column_names(prefix: str, column: str, levels: Sequence[str],
-                      taken: set[str] | None = None) -> list[str]:
-    """Column names for indicator levels: the level's text as stored.
-
-    Only dots and backquotes, which have a meaning in column references, become
-    ``_``.  Spark ignores case in names, so levels that differ in nothing else
-    (``"Laborers"`` and ``"laborers"``) get a numeric suffix in code-point
-    order, and names are stable for a vocabulary.
-    """
-    used = {t.lower() for t in (taken or set())}
-    names = []
-    for lv in levels:
-        base = f"{prefix}{column}_{re.sub('[.`]', '_', lv)}"
-        name, i = base, 2
-        while name.lower() in used:
-            name = f"{base}_{i}"
-            i += 1
-        used.add(name.lower())
-        names.append(name)
-    return names
-
-
-def share_aggs(vocab: dict[str, list[str]], prefix: str, taken: set[str] | None = None) -> list[Column]:
-    """Wide share columns: ``avg(col <=> level)`` counts NULL rows as non-matches."""
-    used = set(taken or set())
-    aggs = []
-    for c, levels in vocab.items():
-        names = safe_column_names(prefix, c, levels, used)
-        used.update(names)
-        for lv, name in zip(levels, names):
-            aggs.append(F.avg(F.col(c).eqNullSafe(F.lit(lv)).cast("int")).cast("double").alias(name))
-    return aggs
-
-
-def rollup_block(child: DataFrame, key: str, id_cols: Sequence[str], prefix: str,
-                 extra: Sequence[Column] = (), with_shares: bool = True,
-                 vocab: dict[str, list[str]] | None = None) -> DataFrame:
-    """All rollups of one history table in one aggregation: means, shares, extras."""
-    num = numeric_columns(child, [key, *id_cols])
-    aggs = mean_aggs(num, prefix)
-    if with_shares:
-        if vocab is None:
-            vocab = level_vocabulary(child, string_columns(child, [key, *id_cols]))
-        aggs += share_aggs(vocab, prefix, {f"{prefix}{c}" for c in num})
-    return child.groupBy(key).agg(*aggs, *extra)

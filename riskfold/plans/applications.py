@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold.functions.expressions import days_to_years
-from riskfold.operators import clean, encode, profile, split
+from riskfold.operators import clean, encode, profile, sparse, split
 from riskfold.operators.features import application_ratio_columns
 from riskfold.operators.metrics import grouped_auc
 from riskfold.operators.rollup import numeric_columns, string_columns
@@ -211,12 +211,15 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both tables as numbers: flags 0/1, other text as drop-first indicators fitted on train."""
+    """Both tables as numbers: flags 0/1, other text as the indicators that are 1, by name in ``LEVELS``.
+
+    Indicators are fitted on train and leave out each column's first level.
+    """
     train = train_table(spark, data_dir)
     cols = _category_columns(train)
-    vocab = encode.collect_vocabulary(encode.level_table(train, cols), cols)
     apps = encode.map_flags(applications(spark, data_dir))
-    return encode.one_hot(apps, vocab, drop_first=True)
+    rows = sparse.indicator_rows(apps, KEY, cols, encode.indicator_levels(train, cols))
+    return sparse.with_levels(apps.drop(*cols), rows, KEY)
 
 
 def _encoded_names(df: DataFrame, split_name: str) -> DataFrame:

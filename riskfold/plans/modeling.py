@@ -36,7 +36,7 @@ def _prepared(spark: SparkSession, data_dir: str, weighting: str,
         tr = split.balanced_weights(tr, LABEL)
     else:
         tr = models.positive_row_weight(tr, LABEL, split.positive_weight_value(tr, LABEL))
-    x_tr = enc.transform(tr, keep=[KEY, LABEL, "WEIGHT"]).persist()
+    x_tr = enc.transform(tr, keep=[KEY, LABEL, "WEIGHT"])
     x_ho = enc.transform(ho, keep=[KEY, LABEL])
     return x_tr, x_ho
 
@@ -103,7 +103,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     tr, _ = split_training(spark, data_dir)
     enc = models.ApplicantEncoder(exclude=[KEY, LABEL]).fit(tr)
     folded = split.stratified_folds(tr, KEY, LABEL, 3, SEED)
-    x = enc.transform(folded, keep=[KEY, LABEL, "FOLD"]).persist()
+    x = enc.transform(folded, keep=[KEY, LABEL, "FOLD"])
     parts = []
     for f in (1, 2, 3):
         fit_rows = split.balanced_weights(x.where(F.col("FOLD") != f), LABEL)

@@ -2,10 +2,9 @@
 
 The model (encoder state plus MLlib boosted trees, positives weighted by the
 class ratio) is fitted on the whole training table and saved; later runs load
-it.  Scoring is a stateless projection, so the stream writes through Spark's
-file sink, whose commit log makes the output exactly-once across stops and
-restarts: every application id lands once, and its probability is what the
-same model gives it in batch.
+it.  Each micro-batch replaces the folder of its batch id, so a batch that is
+repeated after a stop writes the same rows again: every application id lands
+once, and its probability is what the same model gives it in batch.
 """
 
 from __future__ import annotations
@@ -24,17 +23,17 @@ def _encoder_path(model_dir: str) -> str:
 
 
 def save_encoder(enc: models.ApplicantEncoder, spark: SparkSession, model_dir: str) -> None:
-    state = {"exclude": list(enc.exclude), "sentinel_column": enc.sentinel_column,
-             "vocab": enc.vocab, "means": enc.means,
+    state = {"exclude": list(enc.exclude), "sentinel_column": enc.sentinel_column, "means": enc.means,
              "sentinel": None if enc.sentinel is None else float(enc.sentinel),
-             "numeric": enc.numeric, "flags": enc.flags}
+             "numeric": enc.numeric, "flags": enc.flags, "text": enc.text}
+    enc.levels.write.mode("overwrite").parquet(f"{model_dir}/levels")
     spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode(
         "overwrite").text(_encoder_path(model_dir))
 
 
 def load_encoder(spark: SparkSession, model_dir: str) -> models.ApplicantEncoder:
     state = json.loads(spark.read.text(_encoder_path(model_dir)).collect()[0][0])
-    return models.ApplicantEncoder(**state)
+    return models.ApplicantEncoder(**state, levels=spark.read.parquet(f"{model_dir}/levels"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -62,17 +61,22 @@ def score_stream(spark: SparkSession, train: DataFrame, landing_dir: str, state_
     enc, model = fit_default_model(spark, train, f"{state_dir}/model")
     stream = (spark.readStream.schema(SCHEMAS["application_test"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
-    scored = models.score(model, enc.transform(stream, keep=[KEY]), keep=[KEY]).select(
-        KEY, "PROBABILITY")
-    query = (scored.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .option("path", f"{state_dir}/scores").trigger(availableNow=True).start())
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _scored(enc, model, batch).write.mode("overwrite").parquet(f"{state_dir}/scores/batch={batch_id}")
+
+    query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{state_dir}/checkpoint")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{state_dir}/scores")
+    return spark.read.parquet(f"{state_dir}/scores").drop("batch")
+
+
+def _scored(enc: models.ApplicantEncoder, model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    return models.score(model, enc.transform(rows), keep=[KEY]).select(KEY, "PROBABILITY")
 
 
 def batch_scores(spark: SparkSession, train: DataFrame, test: DataFrame, state_dir: str) -> DataFrame:
     """The same model applied to a whole table, for comparison with the stream."""
     enc, model = fit_default_model(spark, train, f"{state_dir}/model")
-    return models.score(model, enc.transform(test, keep=[KEY]), keep=[KEY]).select(KEY, "PROBABILITY")
+    return _scored(enc, model, test)
 

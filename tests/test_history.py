@@ -102,5 +102,6 @@ def test_feature_table_agrees_with_rollup_jobs(spark, sf001):
             diff = j.select(F.max(F.abs(F.col(f"p.{c}") - F.col(f"w.{c}")))).collect()[0][0]
             assert diff is not None and diff <= 1e-9 * 1e6, (job, c, diff)
     shares = history.pos_category_shares(spark, sf001).where(F.col("LEVEL") == "Active")
-    j = shares.join(wide, "SK_ID_CURR")
-    assert j.where(F.abs(F.col("SHARE") - F.col("POS_NAME_CONTRACT_STATUS_Active")) > 1e-12).count() == 0
+    levels = wide.select("SK_ID_CURR", F.inline("LEVELS")).where("VAR_NAME = 'POS_NAME_CONTRACT_STATUS_Active'")
+    j = shares.join(levels, "SK_ID_CURR")
+    assert j.where(F.abs(F.col("SHARE") - F.col("X")) <= 1e-12).count() == j.count() == levels.count() > 0

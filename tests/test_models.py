@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from riskfold.operators import models
 from riskfold.plans import applications, modeling
 
 
@@ -34,3 +35,15 @@ def test_models_beat_chance_at_scale(spark, data_root):
     for r in out:
         assert 0 <= r["ACCURACY"] <= 1
         assert r["AUC"] >= 0.6, r
+
+
+def test_text_column_with_very_many_levels(spark):
+    # every second row has a level of its own; one level tells the label
+    rows = spark.range(120_000).select(
+        F.col("id").alias("SK_ID_CURR"), (F.col("id") % 4 == 1).cast("int").alias("TARGET"), (F.col("id") % 10).cast("double").alias("x"),
+        F.when(F.col("id") % 4 == 1, "paid late").otherwise(F.concat(F.lit("own"), "id")).alias("note"), F.lit(1.0).alias("WEIGHT"))
+    encoder = models.ApplicantEncoder(exclude=["SK_ID_CURR", "TARGET", "WEIGHT"], sentinel_column=None).fit(rows)
+    x = encoder.transform(rows, keep=["SK_ID_CURR", "TARGET", "WEIGHT"])
+    assert x.first()["features"].size == 1 + 90_000  # the first level has no place
+    scored = models.score(models.logistic("TARGET", "WEIGHT", 120_000).setMaxIter(20).fit(x), x, ["TARGET"])
+    assert scored.where("PREDICTION != TARGET").count() == 0

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from riskfold.functions.expressions import comparison_flag, flag_map, split_hash
-from riskfold.operators import clean, encode
+from riskfold.operators import clean, encode, sparse
 
 
 def test_flags(spark):
@@ -13,10 +15,12 @@ def test_flags(spark):
 
 def test_drop_first_unseen_and_null(spark):
     train = spark.createDataFrame([("a",), ("b",), ("c",)], "x string")
-    vocab = encode.collect_vocabulary(encode.level_table(train, ["x"]), ["x"])
-    apply = spark.createDataFrame([("b",), ("d",), (None,)], "x string")
-    got = [tuple(r) for r in encode.one_hot(apply, vocab, drop_first=True).collect()]
-    assert got == [(1, 0), (0, 0), (0, 0)]
+    levels = encode.indicator_levels(train, ["x"])
+    apply = spark.createDataFrame([(1, "b"), (2, "d"), (3, None), (4, "a")], "k long, x string")
+    rows = sparse.indicator_rows(apply, "k", ["x"], levels)
+    index = sparse.feature_index(levels.select(sparse.level_name().alias("VAR_NAME")))
+    got = sparse.feature_vectors(apply.withColumn("n", F.col("k") * 2), ["n"], rows, index, "k", ["k"]).collect()
+    assert {r["k"]: r["features"].toArray().tolist() for r in got} == {1: [2, 1, 0], 2: [4, 0, 0], 3: [6, 0, 0], 4: [8, 0, 0]}
 
 
 def test_comparison_false_when_missing(spark):
