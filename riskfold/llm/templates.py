@@ -62,7 +62,7 @@ def own_documents(texts: DataFrame) -> DataFrame:
     notice with others keeps the rest.  The passages with the smallest hashes
     stand for all, so copies are compared by the same ones.
     """
-    words = F.transform(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
+    words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
     passages = F.transform("words", lambda word, i: F.xxhash64(word, *(F.get("words", i + n) for n in range(1, PASSAGE))))
     sketches = cut_lineage(texts.where("text is not null").select("document", words.alias("words"))
                            .select("document", F.slice(F.sort_array(F.array_distinct(passages)), 1, SKETCH).alias("sketch")))
