@@ -1,9 +1,14 @@
 """Log-probabilities of texts under a bigram model that is learned from the same table.
 
-The model never lies in one place.  Documents are dealt out to blocks and the
-corpus counts to shards.  Each block asks the shards for the counts of its own
-n-grams, builds the part of the automaton that its texts can visit, and scores
-them with it.
+The model never lies in one place.  Documents are dealt out to blocks.  Each
+block asks for the corpus counts of its own n-grams, builds the part of the
+automaton that its texts can visit, and scores them with it.
+
+The counts meet in a tree.  A block sends one message for each of ``RANGES``
+ranges of n-gram hashes.  The messages of up to ``FAN_IN`` blocks for a range
+are merged, and where there are more blocks, each merger asks on their behalf
+within narrower ranges.  So each block adds the same number of messages, no
+matter how many blocks there are, and no task sees a whole range of a large corpus.
 """
 
 from __future__ import annotations
@@ -18,8 +23,10 @@ from pyspark.sql import functions as F
 
 #: Text bytes in a block, on average.
 BLOCK_BYTES = 2_000_000
-#: Blocks for each shard of the counts, so that a block's questions come in few rows.
-SHARD_BLOCKS = 4
+#: Ranges into which each level of the tree cuts the hashes, a power of two.
+RANGES = 128
+#: Senders whose messages are merged in one task.
+FAN_IN = 512
 #: Weight of the word frequencies against a context's own counts.
 PRIOR = 20.0
 UPPER = bytes(range(65, 91))
@@ -29,8 +36,8 @@ END = b"\n"
 #: Odd multipliers that mix two word hashes.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
-COUNTS = "shard long, block long, grams binary, counts binary"
-REPLIES = "block long, shard long, counts binary, total long, kinds long"
+MESSAGES = "range long, sender long, grams binary, counts binary"
+REPLIES = "range long, sender long, counts binary, total long, kinds long"
 SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -42,18 +49,19 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     and an end.  ``base_score`` uses word frequencies alone, half a count
     added; ``score`` uses the word before as well.  Both are log10
     probabilities of whole texts.  Null texts count as empty, and a table
-    without training rows gives every word the same probability.
+    without training rows gives every word the same probability.  Repeated rows
+    count and are scored each time.  A text is never cut, so a task needs
+    memory in proportion to the longest one.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    shards = math.ceil(blocks / SHARD_BLOCKS)
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks))).groupBy("block")
-    counted = dealt.applyInPandas(lambda block: count_block(block, shards), COUNTS)
-    replies = counted.groupBy("shard").applyInPandas(merge_shard, REPLIES)
+    ranges = RANGES
+    replies = corpus_counts(dealt.applyInPandas(lambda block: count_block(block, ranges), MESSAGES), blocks, ranges)
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {SCORES}"
-    return (dealt.cogroup(replies.groupBy("block")).applyInPandas(score_block, schema)
+    return (dealt.cogroup(replies.groupBy("sender")).applyInPandas(score_block, schema)
             .withColumnRenamed("id", id_col))
 
 
@@ -102,30 +110,63 @@ def from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def count_block(block: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """Training counts of a block's n-grams, cut into one row per shard of their hash range."""
-    edges = np.array([(s << 64) // shards for s in range(1, shards)], np.uint64)
-    rows = []
-    for kind, (_, hashes, counts) in enumerate(Grams(block["text"], block["training"]).kinds):
-        cuts = np.searchsorted(hashes, edges)
-        for shard, (grams, often) in enumerate(zip(np.split(hashes, cuts), np.split(counts, cuts))):
-            rows.append((kind * shards + shard, block["block"].iloc[0], planes(grams), packed(often)))
-    return pd.DataFrame(rows, columns=["shard", "block", "grams", "counts"])
+def corpus_counts(asked: DataFrame, senders: int, ranges: int, level: int = 1) -> DataFrame:
+    """Answer each message with the corpus counts of its n-grams, in their order."""
+    if senders <= FAN_IN:
+        return asked.groupBy("range").applyInPandas(lambda rows: answers(rows, *merged(rows)[1:]), REPLIES)
+    asked = asked.withColumn("merger", F.floor(F.col("sender") / FAN_IN)).groupBy("range", "merger")
+    onward = asked.applyInPandas(lambda rows: ask_onward(rows, ranges, level), MESSAGES)
+    replies = corpus_counts(onward, math.ceil(senders / FAN_IN), ranges, level + 1)
+    wider = replies.withColumn("wider", F.floor(F.col("range") / ranges)).groupBy("wider", "sender")
+    return asked.cogroup(wider).applyInPandas(pass_back, REPLIES)
 
 
-def merge_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """Corpus counts of a shard's n-grams, given back to each block in the order it asked."""
-    hashes = np.concatenate([from_planes(data) for data in rows["grams"]])
-    grams, place = np.unique(hashes, return_inverse=True)
-    total = np.bincount(place, unpacked(rows["counts"]), len(grams)).astype(np.int64)
-    answers = np.split(total[place], np.cumsum(rows["grams"].map(len) // 8)[:-1])
-    return pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "counts": [packed(a) for a in answers],
-                         "total": int(total.sum()), "kinds": int((total > 0).sum())})
+def count_block(block: pd.DataFrame, ranges: int) -> pd.DataFrame:
+    """Training counts of a block's n-grams, words in the lower half of the ranges and pairs in the upper."""
+    kinds = Grams(block["text"], block["training"]).kinds
+    return pd.concat([messages(kind, block["block"].iloc[0], hashes, counts, ranges, 0)
+                      for kind, (_, hashes, counts) in enumerate(kinds)])
+
+
+def messages(within: int, sender: int, hashes: np.ndarray, counts: np.ndarray, ranges: int, level: int) -> pd.DataFrame:
+    """Sorted n-grams of one range, a row for each of its own ranges; empty ones ask for the totals."""
+    bits = ranges.bit_length() - 1
+    place = (hashes >> np.uint64(64 - bits * (level + 1))) & np.uint64(ranges - 1)
+    cuts = np.searchsorted(place, np.arange(1, ranges, dtype=np.uint64))
+    return pd.DataFrame({"range": within * ranges + np.arange(ranges), "sender": sender,
+                         "grams": [planes(part) for part in np.split(hashes, cuts)],
+                         "counts": [packed(part) for part in np.split(counts, cuts)]})
+
+
+def merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different n-grams of some messages, the place of each message's n-grams among them, and their summed counts."""
+    grams, place = np.unique(np.concatenate([from_planes(data) for data in rows["grams"]]), return_inverse=True)
+    return grams, place, np.bincount(place, unpacked(rows["counts"]), len(grams)).astype(np.int64)
+
+
+def answers(rows: pd.DataFrame, place: np.ndarray, counts: np.ndarray, total: int | None = None,
+            kinds: int | None = None) -> pd.DataFrame:
+    """A reply to each message; the totals are those of its whole range."""
+    parts = np.split(counts[place], np.cumsum(rows["grams"].map(len) // 8)[:-1])
+    return pd.DataFrame({"range": rows["range"], "sender": rows["sender"], "counts": [packed(part) for part in parts],
+                         "total": int(counts.sum()) if total is None else total,
+                         "kinds": int((counts > 0).sum()) if kinds is None else kinds})
+
+
+def ask_onward(rows: pd.DataFrame, ranges: int, level: int) -> pd.DataFrame:
+    grams, _, counts = merged(rows)
+    return messages(rows["range"].iloc[0], rows["merger"].iloc[0], grams, counts, ranges, level)
+
+
+def pass_back(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+    """Hand the corpus counts that a merger received to those who asked it."""
+    replies = replies.sort_values("range")
+    return answers(rows, merged(rows)[1], unpacked(replies["counts"]), int(replies["total"].sum()), int(replies["kinds"].sum()))
 
 
 def score_block(block: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
     grams = Grams(block["text"], block["training"])
-    replies = replies.sort_values("shard")
+    replies = replies.sort_values("range")
     half = len(replies) // 2
     words, pairs = (unpacked(part["counts"]) for part in (replies[:half], replies[half:]))
     total, kinds = int(replies["total"][:half].sum()), int(replies["kinds"][:half].sum())
