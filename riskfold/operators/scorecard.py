@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskfold.operators import models, split
-from riskfold.operators.woe import FEATURE
+from riskfold.operators.woe import EDGES, FEATURE
 from riskfold.session import cut_lineage
 
 INTERCEPT = "(intercept)"
 
 
 def fit_scorecard(rows: DataFrame, detail: DataFrame, label: str, min_iv: float = 0.02) -> tuple[DataFrame, dict[str, float]]:
-    """(scorecard, coefficients) from labelled rows and their WoE table.
+    """(scorecard, coefficients) from labelled rows and their WoE table with edges.
 
     The scorecard has a row for each bin of each feature with an information
     value above ``min_iv``, and one for the intercept; an undefined WoE is 0.
@@ -34,7 +34,7 @@ def fit_scorecard(rows: DataFrame, detail: DataFrame, label: str, min_iv: float
     spark = rows.sparkSession
     slopes = spark.createDataFrame([(f, coefficients[f]) for f in features], "VAR_NAME string, COEFFICIENT double")
     card = bins.join(F.broadcast(slopes), FEATURE).select(
-        FEATURE, "BIN", "CATEGORY", "MIN_VALUE", "MAX_VALUE", "WOE", "COEFFICIENT",
+        FEATURE, "BIN", "CATEGORY", "MIN_VALUE", "MAX_VALUE", *EDGES, "WOE", "COEFFICIENT",
         (F.col("COEFFICIENT") * F.col("WOE")).alias("POINTS"))
     intercept = spark.createDataFrame([(INTERCEPT, 0, coefficients[INTERCEPT])], "VAR_NAME string, BIN int, POINTS double")
     return card.unionByName(intercept, allowMissingColumns=True), coefficients
@@ -43,8 +43,8 @@ def fit_scorecard(rows: DataFrame, detail: DataFrame, label: str, min_iv: float
 def evidence_columns(df: DataFrame, bins: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``keep`` and each feature's value replaced by the WoE of its bin.
 
-    A number belongs to the bin whose observed range holds it, so the published
-    table alone tells its points; a value in no bin gets 0.
+    A number belongs to the bin whose edges hold it, also where no value was
+    observed in training; a value in no bin gets 0.  NaN counts as missing.
     """
     texts = {r[0] for r in bins.where(F.col("CATEGORY").isNotNull()).select(FEATURE).distinct().collect()}
     # A numeric feature has at most twenty bins and one for missing values.
@@ -53,9 +53,8 @@ def evidence_columns(df: DataFrame, bins: DataFrame, features: Sequence[str], ke
         ranges[r[FEATURE]].append(r)
     columns = {}
     for f, own in ranges.items():
-        holds = [F.when(F.col(f).isNull() if r["BIN"] == 0 else F.col(f).between(r["MIN_VALUE"], r["MAX_VALUE"]), r["WOE"])
-                 for r in own]
-        columns[f] = F.coalesce(*holds, F.lit(0.0))
+        value = F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double"))
+        columns[f] = F.coalesce(*[F.when(_holds(r, value), r["WOE"]) for r in own], F.lit(0.0))
     for n, f in enumerate(sorted(texts.intersection(features))):
         of_level = bins.where(F.col(FEATURE) == f).select(F.col("CATEGORY").alias(f"_level{n}"), F.col("WOE").alias(f"_woe{n}"))
         df = df.join(of_level, F.col(f).cast("string").eqNullSafe(F.col(f"_level{n}")), "left")
@@ -63,6 +62,15 @@ def evidence_columns(df: DataFrame, bins: DataFrame, features: Sequence[str], ke
     return df.select(*keep, *[columns[f].alias(f) for f in features])
 
 
+def _holds(row: Row, value: Column) -> Column:
+    """Whether a numeric bin holds ``value``; the first bin includes its lower edge, bin 0 is for missing values."""
+    if row["BIN"] == 0:
+        return value.isNull()
+    lower, upper = (row[edge] for edge in EDGES)
+    above = value.isNotNull() if lower is None else value >= lower if row["BIN"] == 1 else value > lower
+    return above if upper is None else above & (value <= upper)
+
+
 def log_odds(df: DataFrame, card: DataFrame, coefficients: dict[str, float], key: str) -> DataFrame:
     """(key, LOG_ODDS): each row's points and the intercept."""
     features = [f for f in coefficients if f != INTERCEPT]

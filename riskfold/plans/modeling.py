@@ -114,10 +114,15 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points per bin of the selected features; writes every test application's log-odds to the job's folder."""
+    """Points per bin of the selected features.
+
+    Writes every test application's log-odds, and the scorecard with the bins' edges, to the job's folder.
+    """
     tr, _ = split_training(spark, data_dir)
-    card, coefficients = scorecard.fit_scorecard(tr, woe.woe_table(tr, LABEL, [KEY]), LABEL)
+    card, coefficients = scorecard.fit_scorecard(tr, woe.woe_table(tr, LABEL, [KEY], edges=True), LABEL)
     card = cut_lineage(card)
     scores = scorecard.log_odds(test_table(spark, data_dir), card, coefficients, KEY)
-    scores.write.mode("overwrite").parquet(f"{job_dir(spark, 'credit_scorecard')}/test_scores")
-    return card
+    folder = job_dir(spark, "credit_scorecard")
+    scores.write.mode("overwrite").parquet(f"{folder}/test_scores")
+    card.write.mode("overwrite").parquet(f"{folder}/scorecard")
+    return card.drop(*woe.EDGES)

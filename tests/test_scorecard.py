@@ -24,14 +24,29 @@ def _points(card, row):
             total += r["POINTS"] * (row[name] is None)
         elif r["CATEGORY"] is not None:
             total += r["POINTS"] * (row[name] is not None and str(row[name]) == r["CATEGORY"])
-        elif row[name] is not None and r["MIN_VALUE"] <= row[name] <= r["MAX_VALUE"]:
-            total += r["POINTS"]
+        elif row[name] is not None:
+            low, high = (-math.inf if r["LOWER"] is None else r["LOWER"]), (math.inf if r["UPPER"] is None else r["UPPER"])
+            total += r["POINTS"] * (low < row[name] <= high or r["BIN"] == 1 and row[name] == low)
     return total
 
 
+def test_values_between_observed_ranges(spark):
+    bins = spark.createDataFrame(
+        [("X", 0, None, None, 5.0), ("X", 1, 0.0, 2.5, 1.0), ("X", 2, 2.5, 9.0, 2.0), ("Y", 1, None, 4.0, 3.0), ("Y", 2, 4.0, None, 4.0)],
+        "VAR_NAME string, BIN int, LOWER double, UPPER double, WOE double").withColumn("CATEGORY", F.lit(None).cast("string"))
+    rows = [(0, 0.0, -7.0), (1, 2.5, 4.0), (2, 2.6, 4.1), (3, 9.5, 1e9), (4, -0.1, None), (5, None, 4.0), (6, math.nan, math.nan)]
+    found = scorecard.evidence_columns(spark.createDataFrame(rows, "id int, X double, Y double"), bins, ["X", "Y"], ["id"])
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 1.0, 3.0), (1, 1.0, 3.0), (2, 2.0, 4.0), (3, 0.0, 4.0), (4, 0.0, 0.0), (5, 5.0, 3.0), (6, 5.0, 0.0)]
+
+
 def test_scorecard(spark, data_root):
     source = f"{data_root}/sf0.1"
-    card = modeling.credit_scorecard(spark, source).collect()
+    published = modeling.credit_scorecard(spark, source)
+    assert published.columns == ["VAR_NAME", "BIN", "CATEGORY", "MIN_VALUE", "MAX_VALUE", "WOE", "COEFFICIENT", "POINTS"]
+    stored = spark.read.parquet(f"{job_dir(spark, 'credit_scorecard')}/scorecard")
+    card = stored.collect()
+    assert published.count() == len(card)
     slopes = {(r["VAR_NAME"], r["COEFFICIENT"]) for r in card}
     assert len(slopes) == len({name for name, _ in slopes}) > 5
     assert all(r["POINTS"] == r["COEFFICIENT"] * r["WOE"] for r in card if r["WOE"] is not None)
@@ -44,7 +59,7 @@ def test_scorecard(spark, data_root):
     train, _ = modeling.split_training(spark, source)
     coefficients = {r["VAR_NAME"]: r["COEFFICIENT"] for r in card} | {
         r["VAR_NAME"]: r["POINTS"] for r in card if r["VAR_NAME"] == scorecard.INTERCEPT}
-    fitted = scorecard.log_odds(train, spark.createDataFrame(card), coefficients, "SK_ID_CURR").join(
+    fitted = scorecard.log_odds(train, stored, coefficients, "SK_ID_CURR").join(
         split.balanced_weights(train, "TARGET").select("SK_ID_CURR", "TARGET", "WEIGHT"), "SK_ID_CURR")
     chance = 1 / (1 + F.exp(-F.col("LOG_ODDS")))
     mean = fitted.agg(F.sum(chance * F.col("WEIGHT")) / F.sum("WEIGHT")).first()[0]
