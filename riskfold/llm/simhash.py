@@ -66,7 +66,8 @@ def links(fingerprints: DataFrame, distance: int) -> DataFrame:
     single = table.join(crowded, ["half", "value"], "left_anti").withColumnRenamed("a", "b")
     ball = F.explode(_masks(32, distance // 2)).alias("mask")
     looked_up = table.select("a", "half", "value", ball).withColumn("value", F.col("value").bitwiseXOR(F.col("mask"))).drop("mask")
-    near = looked_up.join(single, ["half", "value"]).where(_linked("a", "b", distance)).select("a", "b")
+    # Sizes are estimated without the balls, so Spark would take them for small enough to broadcast.
+    near = looked_up.hint("merge").join(single, ["half", "value"]).where(_linked("a", "b", distance)).select("a", "b")
     return near.union(crowd_links(cut_lineage(crowd), distance)).distinct()
 
 

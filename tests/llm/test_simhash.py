@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from riskfold.llm import simhash
 from riskfold.llm.components import connected_components
@@ -75,3 +76,17 @@ def test_documents(spark):
         if i is not None:
             smallest[first[p]] = min(i, smallest.get(first[p], i))
     assert {(r["doc_id"], r["fingerprint"], r["component_id"]) for r in found} == {(i, signed(p), smallest[first[p]]) for i, p in prints.items()}
+
+
+def test_balls_are_not_broadcast(spark):
+    # few fingerprints by their size, but each one looks up 66 halves
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "1m", "spark.sql.maxBroadcastTableSize": "4m"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        frame = spark.range(20_000).select(F.xxhash64("id").alias("fingerprint")).groupBy("fingerprint").agg(F.min("fingerprint"))
+        assert simhash.links(frame.select("fingerprint"), 2).count() == 0
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
