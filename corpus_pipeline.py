@@ -32,7 +32,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
     groups = simhash.near_duplicates(rows, shingle=3, distance=2, id_col="_row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("_row")
+    kept = rows.select("_row", "doc_id").join(groups.hint("merge"), "_row").groupBy("component_id").agg(first).select("_row")
     return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 

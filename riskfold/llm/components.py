@@ -15,15 +15,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     a node takes the smallest label among its neighbours', then the label of
     the node that its label names, which halves the way to the smallest node.
     Labels only ever fall, so a round that leaves their sum unchanged is the last.
+    No round broadcasts the labels, as they grow with the graph.
     """
     both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
     labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("component")))
     total = _total(labels)
     while True:
-        heard = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "component")
+        heard = both.join(labels.withColumnRenamed("node", "b").hint("merge"), "b").select(F.col("a").alias("node"), "component")
         lowered = cut_lineage(heard.union(labels).groupBy("node").agg(F.min("component").alias("component")))
         named = lowered.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        labels = cut_lineage(lowered.join(named, "component").select("node", F.col("next").alias("component")))
+        labels = cut_lineage(lowered.join(named.hint("merge"), "component").select("node", F.col("next").alias("component")))
         before, total = total, _total(labels)
         if total == before:
             return labels

@@ -34,17 +34,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, id_col
     and link like any other.  A component whose ids are all null has a null id.
 
     Equal fingerprints are merged first, so exact copies cost nothing more.
+    Tables that grow with the documents are joined by shuffles at any size, as
+    each one that is broadcast passes through the driver's memory.
     """
     sign = F.pandas_udf(_sign(shingle), "long")
     signed = cut_lineage(docs.select(F.col(id_col).alias("id"), sign(text_col).alias("fingerprint")))
     groups = signed.groupBy("fingerprint").agg(F.min("id").alias("first"))
     roots = connected_components(links(groups.select("fingerprint"), distance)).withColumnsRenamed(
         {"node": "fingerprint", "component": "root"})
-    rooted = cut_lineage(groups.join(roots, "fingerprint", "left")
+    rooted = cut_lineage(groups.join(roots.hint("merge"), "fingerprint", "left")
                          .withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = cut_lineage(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
-    components = cut_lineage(rooted.join(firsts, "root").select("fingerprint", "component_id"))
-    return signed.join(components, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    components = cut_lineage(rooted.join(firsts.hint("merge"), "root").select("fingerprint", "component_id"))
+    return signed.join(components.hint("merge"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def links(fingerprints: DataFrame, distance: int) -> DataFrame:

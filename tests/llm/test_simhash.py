@@ -90,3 +90,19 @@ def test_balls_are_not_broadcast(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_groups_are_not_broadcast(spark):
+    # made-up texts of one word each
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.maxBroadcastTableSize": "2m"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+        assert simhash.near_duplicates(docs).count() == 60_000
+        chains = spark.range(60_000).select(F.col("id").alias("a"), F.col("id").bitwiseXOR(F.lit(1)).alias("b"))
+        assert connected_components(chains).where("component = node - node % 2").count() == 60_000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
