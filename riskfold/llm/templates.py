@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ PASSAGE = 4
 SKETCH = 64
 #: Share of passages that a document must have to itself, or else it is a copy.
 OWN_SHARE = 0.25
-#: Leaves that fit into every task's memory; more are joined by a shuffle.
-BROADCAST_LEAVES = 1_000_000
+#: Leaves, or words, that fit into every task's memory; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -80,7 +82,7 @@ def _lines(texts: DataFrame) -> DataFrame:
     """Each line that isn't blank; longer ones have a leaf, given by the number of words and the leading ones."""
     lines = (texts.select("document", F.explode(F.split("text", "\n", -1)).alias("written"))
              .select("document", _key(F.col("written")).alias("line"), F.trim("written").alias("trimmed")).where("trimmed != ''"))
-    size = F.size(F.split("trimmed", " "))
+    size = F.octet_length("trimmed") - F.octet_length(F.replace("trimmed", F.lit(" "), F.lit(""))) + 1
     head = F.regexp_replace(F.substring_index("trimmed", " ", DEPTH), VARIABLE, "<*>")
     return (lines.withColumn("leaf", F.when(size >= MIN_TOKENS, F.xxhash64(size, head)))
             .withColumn("short", F.when(size < MIN_TOKENS, F.col("trimmed"))))
@@ -102,19 +104,29 @@ def _recurring_short_lines(texts: DataFrame, counted: DataFrame, min_documents:
     short = cut_lineage(short.withColumn("length", F.size(F.split("short", " "))))
     alike = short.groupBy("length").agg(F.sum("n").alias("alike"))
     often = short.where(F.col("n") >= SHORT_FACTOR * min_documents)
-    # case and punctuation are taken off once for each different word
-    raw = texts.select(F.explode(F.split("text", " ")).alias("raw")).groupBy("raw").agg(F.count("*").alias("n"))
-    written = cut_lineage(_words(raw, "raw").groupBy("word").agg(F.sum("n").alias("written")))
+    written = cut_lineage(word_counts(texts, cut_lineage(_words(often.select("short"), "short").distinct())))
     total = written.agg(F.sum("written")).first()[0] or 1
     chance = (_words(often, "short").join(written, "word").groupBy("line", "n", "length")
               .agg(F.exp(F.sum(F.log(F.col("written") / total))).alias("chance")))
     return chance.join(F.broadcast(alike), "length").where(F.col("n") > ABOVE_CHANCE * F.col("alike") * F.col("chance")).select("line")
 
 
+def word_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(word, written): how often the texts have each wanted word; all others are counted together, under null.
+
+    A corpus has a great many different words, so they are only counted one by one if too many are wanted to look up.
+    """
+    words = _words(texts.select("text"), "text")
+    if wanted.count() <= BROADCAST_ROWS:
+        known = wanted.select("word", F.lit(True).alias("wanted"))
+        words = words.join(F.broadcast(known), "word", "left").select(F.when(F.col("wanted"), F.col("word")).alias("word"))
+    return words.groupBy("word").agg(F.count("*").alias("written"))
+
+
 def _words(rows: DataFrame, text_col: str) -> DataFrame:
     """A row for each ``word`` of a text, without case and punctuation."""
-    plain = F.translate(F.lower(text_col), PUNCTUATION, " " * len(PUNCTUATION))
-    return rows.withColumn("word", F.explode(F.split(plain, " "))).where("word != ''").drop(text_col)
+    words = F.split(F.lower(text_col), f"[ {re.escape(PUNCTUATION)}]+")
+    return rows.withColumn("word", F.explode(words)).where("word != ''").drop(text_col)
 
 
 def _recurring_templates(lines: DataFrame, counted: DataFrame, min_documents: int) -> DataFrame:
@@ -128,7 +140,7 @@ def _recurring_templates(lines: DataFrame, counted: DataFrame, min_documents: in
     """
     leaves = counted.where("leaf is not null").groupBy("leaf").agg(F.count_distinct("document").alias("n"))
     leaves = cut_lineage(leaves.where(F.col("n") >= min_documents).select("leaf"))
-    leaves = F.broadcast(leaves) if leaves.count() <= BROADCAST_LEAVES else leaves
+    leaves = F.broadcast(leaves) if leaves.count() <= BROADCAST_ROWS else leaves
     shapes = lines.select("leaf", "line", "trimmed").join(leaves, "leaf", "left_semi").distinct()
     words = F.split("trimmed", " ")
     placed = cut_lineage(

@@ -108,3 +108,10 @@ def test_any_column_names(spark):
     got = templates.drop_recurring_lines(frame)
     assert got.columns == frame.columns
     assert sorted(map(tuple, got.collect())) == sorted(("\n".join(prose(i, 3)), i, "kept", None) for i in range(9))
+
+
+def test_only_wanted_words_are_counted_one_by_one(spark):
+    # made-up texts
+    texts = spark.createDataFrame([("See below, (SEE) x-ray\nbelow.",), ("a b\tc  see",), ("",), (None,)], "text string")
+    wanted = spark.createDataFrame([("see",), ("below",), ("never",)], "word string")
+    assert {tuple(row) for row in templates.word_counts(texts, wanted).collect()} == {("see", 3), ("below", 2), (None, 5)}
