@@ -28,17 +28,17 @@ def split_training(spark: SparkSession, data_dir: str, seed: int = SEED):
             rows.where(F.col("SPLIT") == "holdout").drop("SPLIT"))
 
 
-def _prepared(spark: SparkSession, data_dir: str, weighting: str,
-              enc: models.ApplicantEncoder | None = None):
+def encoded_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored vectors of (training-split rows, holdout rows), which all classifiers share."""
     tr, ho = split_training(spark, data_dir)
-    enc = enc or models.ApplicantEncoder(exclude=[KEY, LABEL]).fit(tr)
+    enc = models.ApplicantEncoder(exclude=[KEY, LABEL]).fit(tr)
+    return enc.transform(tr, keep=[KEY, LABEL]), enc.transform(ho, keep=[KEY, LABEL])
+
+
+def _weighted(x_tr: DataFrame, weighting: str) -> DataFrame:
     if weighting == "balanced":
-        tr = split.balanced_weights(tr, LABEL)
-    else:
-        tr = models.positive_row_weight(tr, LABEL, split.positive_weight_value(tr, LABEL))
-    x_tr = enc.transform(tr, keep=[KEY, LABEL, "WEIGHT"])
-    x_ho = enc.transform(ho, keep=[KEY, LABEL])
-    return x_tr, x_ho
+        return split.balanced_weights(x_tr, LABEL)
+    return models.positive_row_weight(x_tr, LABEL, split.positive_weight_value(x_tr, LABEL))
 
 
 def _fit(kind: str, x_tr: DataFrame):
@@ -52,35 +52,31 @@ def _fit(kind: str, x_tr: DataFrame):
 WEIGHTING = {"logistic": "balanced", "forest": "balanced", "boosted": "positive"}
 
 
-def holdout_scores(spark: SparkSession, data_dir: str, kind: str,
-                   enc: models.ApplicantEncoder | None = None) -> DataFrame:
-    x_tr, x_ho = _prepared(spark, data_dir, WEIGHTING[kind], enc)
-    out = models.score(_fit(kind, x_tr), x_ho, keep=[KEY, LABEL])
+def holdout_scores(x_tr: DataFrame, x_ho: DataFrame, kind: str) -> DataFrame:
+    out = models.score(_fit(kind, _weighted(x_tr, WEIGHTING[kind])), x_ho, keep=[KEY, LABEL])
     return out.select(KEY, F.col(LABEL).cast("int"), "PROBABILITY", "PREDICTION")
 
 
 def logistic_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted L2 logistic regression (C = 1) scoring every holdout application."""
-    return holdout_scores(spark, data_dir, "logistic")
+    return holdout_scores(*encoded_parts(spark, data_dir), "logistic")
 
 
 def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted random forest of ten deep trees scoring every holdout application."""
-    return holdout_scores(spark, data_dir, "forest")
+    return holdout_scores(*encoded_parts(spark, data_dir), "forest")
 
 
 def boosted_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees, positives weighted by the class ratio, scoring every holdout application."""
-    return holdout_scores(spark, data_dir, "boosted")
+    return holdout_scores(*encoded_parts(spark, data_dir), "boosted")
 
 
 def _scores_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout scores of the three classifiers, each fitted once on the training split."""
-    enc = models.ApplicantEncoder(exclude=[KEY, LABEL]).fit(split_training(spark, data_dir)[0])
-    parts = []
-    for kind in ("logistic", "forest", "boosted"):
-        parts.append(holdout_scores(spark, data_dir, kind, enc).withColumn("MODEL", F.lit(kind)))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Holdout scores of the three classifiers, each fitted once on the training split and applied once."""
+    encoded = encoded_parts(spark, data_dir)
+    parts = [holdout_scores(*encoded, kind).withColumn("MODEL", F.lit(kind)) for kind in WEIGHTING]
+    return cut_lineage(parts[0].unionByName(parts[1]).unionByName(parts[2]))
 
 
 def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,13 @@ def test_models_beat_chance_at_scale(spark, data_root):
         assert r["AUC"] >= 0.6, r
 
 
+def test_classifiers_share_encoded_applications(spark, sf0001, monkeypatch):
+    encoded, transform = [], models.ApplicantEncoder.transform
+    monkeypatch.setattr(models.ApplicantEncoder, "transform", lambda *args, **more: encoded.append(1) or transform(*args, **more))
+    assert modeling.holdout_evaluation(spark, sf0001).count() == 3
+    assert len(encoded) == 2  # the training split and the holdout rows
+
+
 def test_text_column_with_very_many_levels(spark):
     # every second row has a level of its own; one level tells the label
     rows = spark.range(120_000).select(
